@@ -73,6 +73,7 @@ def scan_text_lines(
             F.col("_path").startswith(prefix),
             F.expr(f"substring(_path, {len(prefix) + 1})"),
         ).otherwise(F.col("_path"))
+    source = uri_to_path(source)
     return lines.select(
         source.alias("source_file"),
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
@@ -80,6 +81,11 @@ def scan_text_lines(
     )
 
 
+def uri_to_path(uri):
+    """Undo the percent-encoding of a file URI; a literal ``+`` stays a plus."""
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+
+
 def _uri_prefix(root: str) -> str:
     """``file:`` URI prefix for a local folder, as Spark reports file paths."""
     if "://" in root or root.startswith("file:"):
