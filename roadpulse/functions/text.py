@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Readings with a volume strictly above this many vehicles per hour are congestion.
@@ -110,3 +112,22 @@ def truncating_div(numerator: str, denominator: str) -> Column:
     sums, unlike division through doubles.
     """
     return F.expr(f"cast(`{numerator}` div `{denominator}` as bigint)")
+
+
+def parse_rows(
+    df: DataFrame,
+    keep: tuple[str, ...],
+    values: dict[str, Column],
+    valid: Callable[[Column], Column],
+) -> DataFrame:
+    """Parse each row once and keep only the rows whose parse succeeded.
+
+    ``values`` are computed together in one projection as a struct; ``valid``
+    receives that struct and says whether the row is kept. Rows are kept by a
+    generator that emits the struct zero or one time. A plain filter on the
+    parsed columns would be pushed below the projection by the optimizer,
+    evaluating every parse twice and ahead of any repartitioning.
+    """
+    parsed = df.select(*keep, F.struct(*[v.alias(k) for k, v in values.items()]).alias("_parsed"))
+    row = F.col("_parsed")
+    return parsed.select(*keep, F.inline(F.when(valid(row), F.array(row))))

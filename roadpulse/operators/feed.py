@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.text import field, fields, java_field_count, strip, to_int
+from roadpulse.functions.text import field, fields, java_field_count, parse_rows, strip, to_int
 
 # Length of a monitor tick: records are grouped by arrival into 5-second batches.
 TICK_SECONDS = 5
@@ -37,17 +37,17 @@ def decode_feed(lines: DataFrame, keep: tuple[str, ...] = (), line: str = "line"
     third must be a 32-bit integer, otherwise the line is dropped. Fields after
     the third are ignored and a leading ``#`` is not special.
     """
-    parts = fields(F.col(line))
-    return (
-        drop_blank(lines, line)
-        .withColumn("_parts", parts)
-        .select(
-            *keep,
-            strip(field(F.col("_parts"), 0)).alias("date_time"),
-            strip(field(F.col("_parts"), 1)).alias("weather_main"),
-            to_int(strip(field(F.col("_parts"), 2))).alias("traffic_volume"),
-        )
-        .where(F.col("traffic_volume").isNotNull())
+    cut = drop_blank(lines, line).withColumn("_parts", fields(F.col(line)))
+    parts = F.col("_parts")
+    return parse_rows(
+        cut,
+        keep,
+        {
+            "date_time": strip(field(parts, 0)),
+            "weather_main": strip(field(parts, 1)),
+            "traffic_volume": to_int(strip(field(parts, 2))),
+        },
+        lambda r: r["traffic_volume"].isNotNull(),
     )
 
 

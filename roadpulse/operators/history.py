@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.text import field, fields, hour_of, strip, to_int
+from roadpulse.functions.text import field, fields, hour_of, parse_rows, strip, to_int
 
 HEADER_PREFIX = "holiday"
 
@@ -70,9 +70,11 @@ def hour_volume_pairs(lines: DataFrame, keep: tuple[str, ...] = ("source_file",
     """
     parsed = _with_parts(drop_header(lines), "line")
     hour, volume = _hour_pair(F.col("_parts"))
-    return (
-        parsed.select(*keep, hour.alias("hour"), volume.alias("traffic_volume"))
-        .where(F.col("hour").isNotNull() & F.col("traffic_volume").isNotNull())
+    return parse_rows(
+        parsed,
+        keep,
+        {"hour": hour, "traffic_volume": volume},
+        lambda r: r["hour"].isNotNull() & r["traffic_volume"].isNotNull(),
     )
 
 
@@ -85,9 +87,11 @@ def weather_volume_pairs(lines: DataFrame, keep: tuple[str, ...] = ("source_file
     """
     parsed = _with_parts(drop_header(lines), "line")
     weather, volume = _weather_pair(F.col("_parts"))
-    return (
-        parsed.select(*keep, weather.alias("weather_main"), volume.alias("traffic_volume"))
-        .where(F.col("traffic_volume").isNotNull())
+    return parse_rows(
+        parsed,
+        keep,
+        {"weather_main": weather, "traffic_volume": volume},
+        lambda r: r["traffic_volume"].isNotNull(),
     )
 
 
@@ -100,14 +104,11 @@ def history_observations(lines: DataFrame, keep: tuple[str, ...] = ("source_file
     """
     parsed = _with_parts(drop_header(lines), "line")
     date_time, weather, volume = _observation(F.col("_parts"))
-    return (
-        parsed.select(
-            *keep,
-            date_time.alias("date_time"),
-            weather.alias("weather_main"),
-            volume.alias("traffic_volume"),
-        )
-        .where(F.col("traffic_volume").isNotNull())
+    return parse_rows(
+        parsed,
+        keep,
+        {"date_time": date_time, "weather_main": weather, "traffic_volume": volume},
+        lambda r: r["traffic_volume"].isNotNull(),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.text import truncating_div
 from roadpulse.operators.feed import TICK_SECONDS
+from roadpulse.sources.workspace import checkpoint_root
 
 # The sliding window covers this many ticks: 30 seconds sliding by 5.
 WINDOW_TICKS = 6
@@ -56,7 +57,10 @@ def running_average_from_totals(spark: SparkSession, totals: DataFrame) -> DataF
     sums locally, block totals (one row per block, a bounded number) are summed
     on one partition and broadcast back as offsets.
     """
-    totals = totals.where(F.col("records") > 0)
+    # One row per tick with data: small, and read twice below (bounds, then
+    # figures), so it is computed once and checkpointed.
+    checkpoint_root(spark)
+    totals = totals.where(F.col("records") > 0).checkpoint(eager=True)
     bounds = totals.agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")).first()
     schema = "tick bigint, avg_volume bigint, records bigint"
     if bounds is None or bounds["lo"] is None:

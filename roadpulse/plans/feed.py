@@ -8,8 +8,6 @@ far, and the total volume per weather condition over the last 30 seconds.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,26 +49,26 @@ FEED_DECODING_SQL = (
 )
 
 
-def validation_job(lines: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Classify lines and write the valid ones and the rejected ones to two tables.
+def validation_job(lines: DataFrame, output: str) -> DataFrame:
+    """Classify lines and write them as one table partitioned by status.
 
-    The classification is checkpointed once so both tables and the returned
-    rows come from a single pass over the feed.
+    ``<output>/status=valid`` is the clean table and ``<output>/status=rejected``
+    the quarantine with its reasons; both come from a single pass over the feed.
+    Returns every classified line, read back from what was written.
     """
-    checked = fd.validate_feed(lines).checkpoint(eager=True)
-    checked.where(F.col("status") == fd.VALID).select("landing_file", "line_no", "line").write.parquet(clean_path)
-    checked.where(F.col("status") == fd.REJECTED).select("landing_file", "line_no", "line", "reason").write.parquet(
-        quarantine_path
-    )
-    return checked
+    checked = fd.validate_feed(lines)
+    checked.write.partitionBy("status").parquet(output)
+    return spark_read_status_table(lines.sparkSession, output)
+
+
+def spark_read_status_table(spark: SparkSession, output: str) -> DataFrame:
+    """The classified lines of a validation output, with ``status`` from the folders."""
+    return spark.read.parquet(output).select("landing_file", "line_no", "line", "status", "reason")
 
 
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every feed line, writing clean and quarantine tables."""
-    base = new_work_folder(spark, "feed-validation")
-    return validation_job(
-        feed_lines(spark, folder), os.path.join(base, "clean"), os.path.join(base, "quarantine")
-    )
+    return validation_job(feed_lines(spark, folder), new_work_folder(spark, "feed-validation"))
 
 
 def _validation_sql(source: str, key_cols: str) -> str:

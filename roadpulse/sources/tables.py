@@ -66,12 +66,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Give a small input at least as many partitions as the session has cores.
+
+    Parsing raw lines is the CPU-heavy part of every job. A large table is read
+    in many splits anyway and is returned as it is; a table held in a single
+    Parquet row group would otherwise be parsed by one task, so it is first
+    hash-partitioned on ``key``. Hashing keeps the spread deterministic when a
+    task is retried, without the sort that a round-robin repartition needs.
+    The key is the line text, which every job reads anyway, so the scan still
+    reads only the columns a job needs; repeated lines land together, which
+    costs at most the single task this spread replaces.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < target:
+        return df.repartition(target, *key)
+    return df
+
+
 def history_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "history_lines")
+    return spread(read_table(spark, folder, "history_lines"), ("line",))
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_lines")
+    return spread(read_table(spark, folder, "feed_lines"), ("line",))
 
 
 def console_lines(spark: SparkSession, folder: str) -> DataFrame:

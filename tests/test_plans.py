@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from roadpulse.operators import monitor as mon
 from roadpulse.plans import feed, history
 from tests.conftest import sample_folder
 
@@ -26,10 +27,17 @@ def test_averages_combine_partially_before_the_shuffle(spark):
 
 
 def test_feed_scan_reads_only_the_needed_columns(spark):
-    plan = _plan(feed.running_average(spark, sample_folder("sf0.001")))
+    plan = _plan(mon.tick_totals(feed.ticked_observations(spark, sample_folder("sf0.001"))))
     assert "ReadSchema: struct<arrival_ts:timestamp,line:string>" in plan
     assert "landing_file" not in plan.split("ReadSchema")[1].split(">")[0]
 
 
 def test_sample_folder_exists():
     assert os.path.isdir(sample_folder("sf0.001"))
+
+
+def test_small_inputs_are_spread_before_parsing(spark):
+    plan = _plan(history.hour_volume_pairs(spark, sample_folder("sf0.001")))
+    exchange = plan.index("Exchange hashpartitioning(line")
+    assert plan.index("Generate inline") < exchange
+    assert "StartsWith(line" in plan[exchange:]
