@@ -5,6 +5,7 @@
     python -m roadpulse profiles       HISTORY HOURLY_OUTPUT WEATHER_OUTPUT [--overwrite]
     python -m roadpulse backfill       HISTORY FEED_FOLDER
     python -m roadpulse monitor        LANDING WORK [--max-files N] [--keep-open]
+    python -m roadpulse monitor        LANDING WORK --live [--trigger "5 seconds"]
 
 HISTORY is a folder of history text files (every file in it is read). LANDING
 is a folder where feed_lines rows land as Parquet files; WORK holds the
@@ -44,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("work")
     p.add_argument("--max-files", type=int, default=None)
     p.add_argument("--keep-open", action="store_true", help="do not close the last windows (more files will land)")
+    p.add_argument("--live", action="store_true", help="run continuously with a processing-time trigger")
+    p.add_argument("--trigger", default="5 seconds")
     args = parser.parse_args(argv)
 
     from roadpulse.plans import history as hist_jobs
@@ -64,6 +67,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "backfill":
         result = replay.write_backfill(replay.backfill_records(lines), args.feed)
         print(f"records sent: {result.records}")
+    elif args.command == "monitor" and args.live:
+        from roadpulse.streaming.live import start_live_monitor_on_folder
+
+        start_live_monitor_on_folder(spark, args.landing, StreamFolders(args.work), trigger=args.trigger)
+        spark.streams.awaitAnyTermination()
     elif args.command == "monitor":
         folders = StreamFolders(args.work)
         messages = monitor.live_monitor(spark, args.landing, folders, args.max_files, drain=not args.keep_open)

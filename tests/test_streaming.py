@@ -120,3 +120,36 @@ def test_landing_is_exactly_once_across_runs(spark, scratch):
     landed = streams.feed_landing(spark, landing, folders)
     assert landed.count() == 3 + 3
     assert landed.where(F.col("tick").isNull()).count() == 0
+
+
+def test_live_monitor_drains_windows_through_a_silence(spark, scratch):
+    import time
+
+    from roadpulse.streaming.live import start_live_monitor_on_folder
+
+    landing = os.path.join(scratch, "landing")
+    folders = StreamFolders(os.path.join(scratch, "live"))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    _land(spark, landing, [("f", 1, "g", now, "t,Rain,8500"), ("f", 2, "g", now + dt.timedelta(seconds=1), "t,Clear,4200")])
+    queries = start_live_monitor_on_folder(
+        spark, landing, folders, trigger="1 second", lateness=dt.timedelta(seconds=2)
+    )
+    try:
+        deadline = time.time() + 90
+        windows = 0
+        while time.time() < deadline:
+            time.sleep(3)
+            try:
+                windows = spark.read.parquet(folders.sink("window_totals")).select("window_end").distinct().count()
+            except Exception:
+                windows = 0
+            if windows >= 7:
+                break
+    finally:
+        for query in queries:
+            query.stop()
+    # Two arrivals at most a second apart touch six or seven windows, all closed
+    # by the heartbeat while no line arrives.
+    assert windows in (6, 7)
+    result = monitor.monitor_result(spark, folders)
+    assert result.where(F.col("output") == "alert").count() == 1
