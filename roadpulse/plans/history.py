@@ -254,22 +254,28 @@ def both_reports(lines: DataFrame) -> DataFrame:
     lines are scanned once and aggregated in a single shuffle keyed by
     ``(report, key)``; the extremes are then one small aggregate per report.
     """
-    body = hist.drop_header(lines).withColumn("_parts", fields(F.col("line")))
     parts = F.col("_parts")
-    volume = to_int(field(parts, hist.VOLUME_FIELD))
-    hour = hour_of(field(parts, hist.DATE_TIME_FIELD))
-    pairs = body.select(
+    parsed = (
+        hist.drop_header(lines)
+        .withColumn("_parts", fields(F.col("line")))
+        .select(
+            to_int(field(parts, hist.VOLUME_FIELD)).alias("_volume"),
+            hour_of(field(parts, hist.DATE_TIME_FIELD)).alias("_hour"),
+            field(parts, hist.WEATHER_FIELD).alias("_weather"),
+        )
+    )
+    volume = F.col("_volume")
+    pairs = parsed.select(
         F.inline(
-            F.array(
-                F.struct(F.lit("hourly").alias("report"), hour.alias("key"), volume.alias("traffic_volume")),
-                F.struct(
-                    F.lit("weather").alias("report"),
-                    field(parts, hist.WEATHER_FIELD).alias("key"),
-                    volume.alias("traffic_volume"),
+            F.filter(
+                F.array(
+                    F.struct(F.lit("hourly").alias("report"), F.col("_hour").alias("key"), volume.alias("traffic_volume")),
+                    F.struct(F.lit("weather").alias("report"), F.col("_weather").alias("key"), volume.alias("traffic_volume")),
                 ),
+                lambda pair: pair["key"].isNotNull() & pair["traffic_volume"].isNotNull(),
             )
         )
-    ).where(F.col("key").isNotNull() & F.col("traffic_volume").isNotNull())
+    )
     averages = (
         pairs.groupBy("report", "key")
         .agg(F.sum("traffic_volume").cast("bigint").alias("_sum"), F.count("traffic_volume").alias("_n"))

@@ -25,19 +25,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     tests do); on a cluster an unset value is an error, because a folder local
     to the driver is invisible to executors.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a shared folder before running stateful jobs"
         )
     root = tempfile.mkdtemp(prefix="roadpulse-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -124,7 +125,7 @@ def running_average_stream(
     totals = decoded.agg(
         F.sum("traffic_volume").cast("bigint").alias("_sum"), F.count("traffic_volume").alias("records")
     )
-    name = "running_average_" + os.path.basename(folders.base.rstrip("/")).replace("-", "_")
+    name = "running_average_" + re.sub(r"\W", "_", os.path.basename(folders.base.rstrip("/")))
     writer = totals.writeStream.format("memory").queryName(name).outputMode("complete")
     run_available(writer, folders.checkpoint("running_average"))
     latest = spark.table(name).where(F.col("records") > 0).select(
