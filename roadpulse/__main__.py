@@ -21,7 +21,9 @@ from pyspark.sql import SparkSession
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("roadpulse").getOrCreate()
+    from roadpulse.session import get_session
+
+    return get_session("roadpulse")
 
 
 def main(argv: list[str] | None = None) -> int:
