@@ -182,12 +182,19 @@ def window_messages(totals: DataFrame, key: str = "window_end") -> DataFrame:
     )
 
 
-def monitor_messages(spark: SparkSession, observations: DataFrame, threshold: int) -> DataFrame:
+def monitor_messages(
+    spark: SparkSession, observations: DataFrame, threshold: int, landing: str | None = None
+) -> DataFrame:
     """``(tick, output, message)``: alerts, stats lines and weather blocks.
 
     ``observations`` are decoded, arrival-ticked rows; all three outputs read
-    the same rows.
+    the same rows. With ``landing``, the observations are first written there
+    once as a compact Parquet table, so the raw feed is read and decoded once
+    rather than once per output.
     """
+    if landing is not None:
+        observations.select("arrival_ts", "tick", "date_time", "weather_main", "traffic_volume").write.parquet(landing)
+        observations = spark.read.parquet(landing)
     alerts = observations.where(F.col("traffic_volume") > threshold).select(
         "tick", F.lit("alert").alias("output"), alert_message().alias("message")
     )

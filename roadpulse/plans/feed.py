@@ -268,9 +268,24 @@ def console_observations(spark: SparkSession, folder: str) -> DataFrame:
     return fd.with_tick(fd.decode_feed(records, keep=("arrival_ts",)))
 
 
+def feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitor's three outputs over the whole landed feed, in batch.
+
+    The decoded feed is written once and the three outputs read that table.
+    """
+    return mon.monitor_messages(
+        spark, ticked_observations(spark, folder), CONGESTION_THRESHOLD, landing=new_work_folder(spark, "feed-landing")
+    )
+
+
 def console_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor's three outputs over the lines operators typed and sent."""
-    return mon.monitor_messages(spark, console_observations(spark, folder), CONGESTION_THRESHOLD)
+    return mon.monitor_messages(
+        spark,
+        console_observations(spark, folder),
+        CONGESTION_THRESHOLD,
+        landing=new_work_folder(spark, "console-landing"),
+    )
 
 
 CONSOLE_MONITOR_SQL = monitor_messages_sql(
@@ -288,3 +303,6 @@ CONSOLE_MONITOR_SQL = monitor_messages_sql(
     + _to_int(strip_sql("string_split(line, ',')[3]"))
     + ") IS NOT NULL)"
 )
+
+
+FEED_MONITOR_SQL = monitor_messages_sql(_TICKED_CTE)

@@ -22,10 +22,22 @@ BATCH_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Window and tick state of the monitor lives in RocksDB on local disk rather than
+# on the executor heap, with changelog checkpoints so each micro-batch uploads
+# only what changed.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def settings(shuffle_partitions: int | None = None) -> dict[str, str]:
+def settings(shuffle_partitions: int | None = None, streaming: bool = True) -> dict[str, str]:
     """Session settings; ``shuffle_partitions`` is the upper bound AQE coalesces from."""
     conf = dict(BATCH_SETTINGS)
+    if streaming:
+        conf.update(STREAMING_SETTINGS)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     return conf

@@ -43,6 +43,7 @@ JOBS = {
     "sliding_weather_totals": (feed.sliding_weather_totals, feed.SLIDING_WEATHER_TOTALS_SQL),
     "window_messages": (feed.window_messages, feed.WINDOW_MESSAGES_SQL),
     "console_monitor": (feed.console_monitor, feed.CONSOLE_MONITOR_SQL),
+    "feed_monitor": (feed.feed_monitor, feed.FEED_MONITOR_SQL),
     "feed_backfill": (replay.feed_backfill, replay.FEED_BACKFILL_SQL),
     "history_replay_running_average": (replay.history_replay_running_average, replay.HISTORY_REPLAY_RUNNING_AVERAGE_SQL),
     "history_replay_window_totals": (replay.history_replay_window_totals, replay.HISTORY_REPLAY_WINDOW_TOTALS_SQL),
