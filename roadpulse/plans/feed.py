@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import feed as fd
 from roadpulse.operators import monitor as mon
-from roadpulse.plans.sql_fragments import FEED_OBSERVATIONS_CTE, pad_sql, strip_sql, tick_sql
+from roadpulse.plans.sql_fragments import FEED_OBSERVATIONS_CTE, pad_sql, strip_sql, tick_sql, to_int_sql
 from roadpulse.sources.tables import console_lines, feed_lines
 from roadpulse.sources.workspace import new_work_folder
 
@@ -87,22 +87,16 @@ classified AS (
   SELECT *,
     CASE WHEN t = '' OR starts_with(t, '#') THEN 'skipped'
          WHEN n < 3 THEN 'rejected'
-         WHEN ({_to_int("v")}) IS NULL THEN 'rejected'
+         WHEN ({to_int_sql("v")}) IS NULL THEN 'rejected'
          ELSE 'valid' END AS status,
     CASE WHEN t = '' OR starts_with(t, '#') THEN NULL
          WHEN n < 3 THEN 'Expected 3 comma-separated fields, got ' || CAST(n AS VARCHAR) || ' in: ' || t
-         WHEN ({_to_int("v")}) IS NULL THEN 'traffic_volume must be an integer, got: "' || v || '"'
+         WHEN ({to_int_sql("v")}) IS NULL THEN 'traffic_volume must be an integer, got: "' || v || '"'
          END AS reason
   FROM counted
 )"""
 
 
-def _to_int(x: str) -> str:
-    from roadpulse.plans.sql_fragments import to_int_sql
-
-    return to_int_sql(x)
-
-
 FEED_VALIDATION_SQL = (
     _validation_sql("feed_lines", "landing_file, line_no")
     + " SELECT landing_file, line_no, line, status, reason FROM classified"
@@ -296,11 +290,11 @@ CONSOLE_MONITOR_SQL = monitor_messages_sql(
     + " AS date_time, "
     + strip_sql("string_split(line, ',')[2]")
     + " AS weather_main, "
-    + _to_int(strip_sql("string_split(line, ',')[3]"))
+    + to_int_sql(strip_sql("string_split(line, ',')[3]"))
     + " AS traffic_volume, "
     + tick_sql("arrival_ts")
     + " AS tick FROM sent WHERE ("
-    + _to_int(strip_sql("string_split(line, ',')[3]"))
+    + to_int_sql(strip_sql("string_split(line, ',')[3]"))
     + ") IS NOT NULL)"
 )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import history as hist
 from roadpulse.operators import monitor as mon
 from roadpulse.operators.feed import encode_feed
-from roadpulse.plans.sql_fragments import HISTORY_OBSERVATIONS_CTE, strip_sql, field_sql
+from roadpulse.plans.sql_fragments import field_sql, strip_sql, to_int_sql
 from roadpulse.sources.tables import history_lines
 from roadpulse.sources.workspace import checkpoint_root, new_work_folder
 
@@ -134,16 +134,14 @@ backfill AS (
            {strip_sql(field_sql("line", 7))} AS date_time,
            {strip_sql(field_sql("line", 5))} AS weather_main,
            traffic_volume
-    FROM (SELECT *, {"__VOLUME__"} AS traffic_volume FROM history_lines WHERE NOT starts_with(line, 'holiday'))
+    FROM (SELECT *, {to_int_sql(strip_sql(field_sql("line", 8)))} AS traffic_volume FROM history_lines WHERE NOT starts_with(line, 'holiday'))
     WHERE traffic_volume IS NOT NULL
   ) o
 )"""
 
 
 def _backfill_cte() -> str:
-    from roadpulse.plans.sql_fragments import to_int_sql
-
-    return _BACKFILL_CTE.replace("__VOLUME__", to_int_sql(strip_sql(field_sql("line", 8))))
+    return _BACKFILL_CTE
 
 
 FEED_BACKFILL_SQL = (

@@ -109,3 +109,13 @@ def test_tick_uses_whole_seconds(spark):
     df = fd.with_tick(spark.createDataFrame(rows, "arrival_ts timestamp, line string"))
     ticks = [r["tick"] for r in df.orderBy("arrival_ts").collect()]
     assert ticks[1] - ticks[0] == 1
+
+
+def test_lines_without_arrival_are_stamped_when_read(spark):
+    from roadpulse.streaming.live import stamp_arrivals
+
+    bare = spark.createDataFrame([("t,Rain,1",)], "line string")
+    stamped = stamp_arrivals(bare).first()
+    assert stamped["arrival_ts"] is not None
+    kept = stamp_arrivals(_demo(spark)).select("arrival_ts").first()["arrival_ts"]
+    assert kept == T0
