@@ -20,11 +20,14 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import feed as fd
 from roadpulse.operators import monitor as mon
+from pyspark.sql.streaming import StreamingQuery
+
 from roadpulse.streaming.runtime import (
     StreamFolders,
     max_event_time,
     read_landed_feed,
     run_available,
+    state_partitions,
 )
 
 # Lines land one to a few minutes after they arrive; windows stay open this long
@@ -127,7 +130,7 @@ def running_average_stream(
     )
     name = "running_average_" + re.sub(r"\W", "_", os.path.basename(folders.base.rstrip("/")))
     writer = totals.writeStream.format("memory").queryName(name).outputMode("complete")
-    run_available(writer, folders.checkpoint("running_average"))
+    run_available(writer, folders.checkpoint("running_average"), None, spark, state_partitions(spark))
     latest = spark.table(name).where(F.col("records") > 0).select(
         F.expr("cast(_sum div records as bigint)").alias("avg_volume"), "records"
     )
@@ -205,11 +208,16 @@ def run_watermarked(
     Use it when the feed has ended: later lines older than the clock are late.
     """
     _ensure_clock(spark, folders)
-    query = run_available(build().writeStream.format("parquet").outputMode("append"), folders.checkpoint(name), folders.sink(name))
-    latest = max_event_time(query)
+    partitions = state_partitions(spark)
+
+    def run() -> StreamingQuery:
+        writer = build().writeStream.format("parquet").outputMode("append")
+        return run_available(writer, folders.checkpoint(name), folders.sink(name), spark, partitions)
+
+    latest = max_event_time(run())
     if drain and latest is not None:
         write_clock(spark, folders, latest + lateness + dt.timedelta(seconds=mon.WINDOW_SECONDS + 10))
-        run_available(build().writeStream.format("parquet").outputMode("append"), folders.checkpoint(name), folders.sink(name))
+        run()
 
 
 def sliding_weather_totals_stream(

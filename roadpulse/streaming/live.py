@@ -21,7 +21,13 @@ from roadpulse.operators import feed as fd
 from roadpulse.operators import monitor as mon
 from roadpulse.streaming.feed import DEFAULT_LATENESS, tick_totals_stream, windowed_totals
 from roadpulse.streaming.monitor import LANDED
-from roadpulse.streaming.runtime import StreamFolders, read_landed_feed, read_table_stream
+from roadpulse.streaming.runtime import (
+    StreamFolders,
+    read_landed_feed,
+    read_table_stream,
+    starting_with_partitions,
+    state_partitions,
+)
 
 DEFAULT_TRIGGER = f"{fd.TICK_SECONDS} seconds"
 
@@ -58,14 +64,15 @@ def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
 
 
 def _start(df: DataFrame, folders: StreamFolders, name: str, trigger: str) -> StreamingQuery:
-    return (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", folders.checkpoint(name))
-        .trigger(processingTime=trigger)
-        .queryName(f"{name}_{abs(hash(folders.base)) % 10**8}")
-        .start(folders.sink(name))
-    )
+    spark = df.sparkSession
+    with starting_with_partitions(spark, state_partitions(spark)):
+        return (
+            df.writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", folders.checkpoint(name))
+            .trigger(processingTime=trigger)
+            .start(folders.sink(name))
+        )
 
 
 def start_live_monitor(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import os
 from dataclasses import dataclass
@@ -33,10 +34,52 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     return reader.parquet(path)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
-    """Process everything available now, then stop; raises if the query failed."""
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for the monitor's stateful operators.
+
+    Their state is small whatever the feed volume: one row per open (window,
+    weather) or tick, and input rows are combined per partition before the
+    shuffle. One partition per core of the cluster is therefore enough, instead
+    of the session's shuffle setting, which is sized for batch data.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+@contextlib.contextmanager
+def starting_with_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` shuffle partitions.
+
+    A streaming query records the shuffle partition count in its checkpoint at
+    its first start and keeps it on every restart, so the setting only needs to
+    hold while the query starts.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_available(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    path: str | None = None,
+    spark: SparkSession | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Process everything available now, then stop; raises if the query failed.
+
+    With ``spark`` and ``partitions``, a stateful query is started with that
+    many state partitions (see ``state_partitions``).
+    """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = writer.start(path) if path is not None else writer.start()
+    with starting_with_partitions(spark, partitions) if spark is not None else contextlib.nullcontext():
+        query = writer.start(path) if path is not None else writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
