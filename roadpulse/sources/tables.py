@@ -79,7 +79,7 @@ def spread(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     costs at most the single task this spread replaces.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target:
         return df.repartition(target, *key)
     return df
 

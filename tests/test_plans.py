@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from roadpulse.operators import monitor as mon
@@ -10,7 +12,10 @@ from tests.conftest import sample_folder
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_parsers_run_without_python(spark):
