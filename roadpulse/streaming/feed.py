@@ -193,6 +193,11 @@ def tick_totals_stream(observations: DataFrame, lateness: dt.timedelta) -> DataF
     )
 
 
+def closing_time(latest: dt.datetime, lateness: dt.timedelta) -> dt.datetime:
+    """Event time that puts the watermark past every window holding ``latest``."""
+    return latest + lateness + dt.timedelta(seconds=mon.WINDOW_SECONDS + 10)
+
+
 def run_watermarked(
     spark: SparkSession,
     build,
@@ -200,12 +205,15 @@ def run_watermarked(
     name: str,
     lateness: dt.timedelta,
     drain: bool,
+    closed: bool = False,
 ) -> None:
     """Run a watermarked append job; with ``drain``, close every open window.
 
     Draining writes a clock row past the latest arrival seen plus the lateness
     and a window, then runs once more so the watermark passes every window.
     Use it when the feed has ended: later lines older than the clock are late.
+    With ``closed`` the clock already stands past everything (``close_feed``
+    ran before this run), so the first run emits every window.
     """
     _ensure_clock(spark, folders)
     partitions = state_partitions(spark)
@@ -215,11 +223,23 @@ def run_watermarked(
         return run_available(writer, folders.checkpoint(name), folders.sink(name), spark, partitions)
 
     latest = max_event_time(run())
-    if drain and latest is not None:
-        write_clock(spark, folders, latest + lateness + dt.timedelta(seconds=mon.WINDOW_SECONDS + 10))
+    if drain and not closed and latest is not None:
+        write_clock(spark, folders, closing_time(latest, lateness))
         run()
 
 
+def close_feed(spark: SparkSession, folders: StreamFolders, observations_path: str, lateness: dt.timedelta) -> None:
+    """Write the clock row that closes a feed whose observations are all landed.
+
+    Jobs that then read the landed table in one micro-batch emit every window
+    in a single run. Lines arriving later than the clock are late for them.
+    """
+    latest = spark.read.parquet(observations_path).agg(F.max("arrival_ts").alias("m")).first()["m"]
+    if latest is not None:
+        _ensure_clock(spark, folders)
+        write_clock(spark, folders, closing_time(latest, lateness))
+
+
 def sliding_weather_totals_stream(
     spark: SparkSession,
     landing_dir: str,

@@ -25,6 +25,7 @@ from roadpulse.operators import monitor as mon
 from roadpulse.streaming.feed import (
     DEFAULT_LATENESS,
     _with_clock,
+    close_feed,
     land_feed,
     run_watermarked,
     tick_totals_stream,
@@ -51,8 +52,15 @@ def run_outputs(
     drain: bool = True,
     max_files: int | None = None,
 ) -> None:
-    """Run the three monitor outputs over the landed table, one checkpoint each."""
+    """Run the three monitor outputs over the landed table, one checkpoint each.
+
+    With ``drain`` and no rate limit, the feed is closed up front from the
+    landed table's latest arrival, so each windowed output needs one run.
+    """
     landed = folders.sink("landed")
+    closed = drain and max_files is None
+    if closed:
+        close_feed(spark, folders, landed, lateness)
 
     alerts = read_table_stream(spark, landed, LANDED, max_files).where(F.col("traffic_volume") > threshold)
     alert_rows = alerts.select("tick", F.lit("alert").alias("output"), mon.alert_message().alias("message"))
@@ -64,8 +72,8 @@ def run_outputs(
     def windows() -> DataFrame:
         return windowed_totals(_with_clock(spark, read_table_stream(spark, landed, LANDED, max_files), folders), lateness)
 
-    run_watermarked(spark, ticks, folders, "tick_totals", lateness, drain)
-    run_watermarked(spark, windows, folders, "window_totals", lateness, drain)
+    run_watermarked(spark, ticks, folders, "tick_totals", lateness, drain, closed)
+    run_watermarked(spark, windows, folders, "window_totals", lateness, drain, closed)
 
 
 def monitor_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
