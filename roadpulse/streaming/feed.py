@@ -121,8 +121,10 @@ def running_average_stream(
     """All-time running average of the feed, kept as checkpointed state.
 
     A global sum and count aggregate, combined per partition before the
-    shuffle, emitted whole after every micro-batch. The latest figures are also
-    saved as a one-row table, so they survive runs that find no new files.
+    shuffle, emitted whole after every micro-batch. After each run the figures
+    of its last committed batch are also saved, append-only, as a one-row table
+    under ``batch=<id>``; the newest one is returned, so the figures survive
+    runs that find no new files and a restarted driver.
     """
     decoded = fd.decode_feed(read_landed_feed(spark, landing_dir, max_files))
     totals = decoded.agg(
@@ -130,17 +132,22 @@ def running_average_stream(
     )
     name = "running_average_" + re.sub(r"\W", "_", os.path.basename(folders.base.rstrip("/")))
     writer = totals.writeStream.format("memory").queryName(name).outputMode("complete")
-    run_available(writer, folders.checkpoint("running_average"), None, spark, state_partitions(spark))
+    query = run_available(writer, folders.checkpoint("running_average"), None, spark, state_partitions(spark))
     latest = spark.table(name).where(F.col("records") > 0).select(
         F.expr("cast(_sum div records as bigint)").alias("avg_volume"), "records"
     )
-    snapshot = folders.sink("running_average")
-    if latest.take(1):
-        latest.write.mode("overwrite").parquet(snapshot)
+    snapshots = folders.sink("running_average")
+    progress = query.lastProgress
+    if progress is not None and latest.take(1):
+        try:
+            latest.coalesce(1).write.mode("errorifexists").parquet(os.path.join(snapshots, f"batch={progress['batchId']}"))
+        except AnalysisException:
+            pass  # this batch's figures were saved by an earlier attempt
     try:
-        return spark.read.parquet(snapshot)
+        saved = spark.read.parquet(snapshots)
     except AnalysisException:
         return latest
+    return saved.orderBy(F.col("batch").desc()).limit(1).select("avg_volume", "records")
 
 
 def _with_clock(spark: SparkSession, observations: DataFrame, folders: StreamFolders) -> DataFrame:
