@@ -8,6 +8,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.sources.tables import FEED_LINES
@@ -26,6 +27,19 @@ def read_landed_feed(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir)
 
 
+def read_text_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of plain feed text files as a stream of ``(arrival_ts, line)``.
+
+    Lines are split on line feeds only; each is stamped with the time Spark
+    reads it, for feeds that land without their own arrival times.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = reader.text(folder)
+    return text.select(F.current_timestamp().alias("arrival_ts"), F.col("value").alias("line"))
+
+
 def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table folder (for example a file sink's output) as a stream."""
     reader = spark.readStream.schema(schema)

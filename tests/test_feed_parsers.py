@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from roadpulse.operators import feed as fd
 
+# Dirty feed lines made up for the test.
 # Each case: line, decoded row, validation status, reason.
 CASES = [
     ("\t t , Fog , 6001 ", ("t", "Fog", 6001), "valid", None),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from roadpulse.operators import history as hist
 
+# Dirty history lines made up for the test.
 # Each case: line, hour pair, weather pair, observation (None means dropped).
 CASES = [
     ("holiday,temp,rain_1h,snow_1h,clouds_all,weather_main,weather_description,date_time,traffic_volume", None, None, None),

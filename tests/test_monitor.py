@@ -11,7 +11,7 @@ from roadpulse.operators import monitor as mon
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
-# One demo record per 5-second tick.
+# Readings made up for the test, one per 5-second tick.
 DEMO = [
     "2026-01-01 08:00:00,Rain,8500",
     "2026-01-01 09:00:00,Clear,4200",

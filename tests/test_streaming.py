@@ -24,6 +24,7 @@ def _rows(file_name, start_s, lines, step_s=2):
     ]
 
 
+# Landed feed files made up for the test, including a malformed volume and a comment.
 FILES = [
     _rows("feed/a.txt", 0, ["t,Rain,8500", "t,Clear,4200", "", "t,Rain,x", "t,Clouds,6100"]),
     _rows("feed/b.txt", 20, ["t,Snow,3800", "# note", "t,Fog,7200", "t,Rain,6000"]),
@@ -153,3 +154,18 @@ def test_live_monitor_drains_windows_through_a_silence(spark, scratch):
     assert windows in (6, 7)
     result = monitor.monitor_result(spark, folders)
     assert result.where(F.col("output") == "alert").count() == 1
+
+
+def test_text_feed_folder_lands_with_arrival_stamps(spark, scratch):
+    from roadpulse.streaming.runtime import read_text_feed
+
+    folder = os.path.join(scratch, "text-feed")
+    os.makedirs(folder)
+    # Feed lines made up for the test, one blank and one with a bad volume.
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("t,Rain,8500\n\nt,Fog,x\nt,Clear,4200\r\n")
+    folders = StreamFolders(os.path.join(scratch, "job"))
+    landed = streams.land_feed(spark, read_text_feed(spark, folder), folders)
+    rows = sorted((r["weather_main"], r["traffic_volume"]) for r in landed.collect())
+    assert rows == [("Clear", 4200), ("Rain", 8500)]
+    assert landed.where(F.col("arrival_ts").isNull() | F.col("tick").isNull()).count() == 0

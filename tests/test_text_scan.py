@@ -17,7 +17,7 @@ def test_numbers_match_a_brute_force_count_across_many_splits(spark, scratch):
     root = os.path.join(scratch, "history")
     expected = {}
     for f in range(3):
-        # Lines of varied length, blank ones, a CR before the line feed and non-ASCII text.
+        # Lines made up for the test: varied length, blank ones, a CR before the line feed, non-ASCII text.
         lines = [f"f{f},{i}," + "x" * (i % 37) + ("\r" if i % 11 == 0 else "") for i in range(1, 700)]
         lines[5] = ""
         lines[9] = "Neigé,ｘ"
