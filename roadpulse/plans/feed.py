@@ -58,10 +58,10 @@ def validation_job(lines: DataFrame, output: str) -> DataFrame:
     """
     checked = fd.validate_feed(lines)
     checked.write.partitionBy("status").parquet(output)
-    return spark_read_status_table(lines.sparkSession, output)
+    return read_validation_table(lines.sparkSession, output)
 
 
-def spark_read_status_table(spark: SparkSession, output: str) -> DataFrame:
+def read_validation_table(spark: SparkSession, output: str) -> DataFrame:
     """The classified lines of a validation output, with ``status`` from the folders."""
     return spark.read.parquet(output).select("landing_file", "line_no", "line", "status", "reason")
 
@@ -103,9 +103,36 @@ FEED_VALIDATION_SQL = (
 )
 
 
+def console_validation_job(entries: DataFrame, feed_output: str, errors_output: str) -> DataFrame:
+    """Check typed console lines, forward the valid ones and keep the errors.
+
+    Valid lines are written trimmed to ``feed_output`` as landed feed rows
+    (landing file ``console/<session>``, line number = entry number, arrival =
+    typing time), ordered by session and entry, so the monitor reads them like
+    any gateway's feed. Rejected lines are written with their reasons to
+    ``errors_output``. Returns every entry's classification.
+    """
+    checked = fd.validate_console(entries)
+    forwarded = checked.where(F.col("status") == fd.VALID).select(
+        F.concat(F.lit("console/"), F.col("session_id").cast("string")).alias("landing_file"),
+        F.col("entry_no").cast("bigint").alias("line_no"),
+        F.lit(None).cast("string").alias("gateway"),
+        F.col("typed_at").alias("arrival_ts"),
+        F.col("sent_line").alias("line"),
+    )
+    forwarded.repartitionByRange("landing_file", "line_no").sortWithinPartitions("landing_file", "line_no").write.parquet(
+        feed_output
+    )
+    checked.where(F.col("status") == fd.REJECTED).select("session_id", "entry_no", "typed_at", "reason").write.parquet(
+        errors_output
+    )
+    return checked
+
+
 def console_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Check each typed console line; valid ones are forwarded trimmed."""
-    return fd.validate_console(console_lines(spark, folder))
+    """Check each typed console line; valid ones are forwarded trimmed to a feed folder."""
+    base = new_work_folder(spark, "console")
+    return console_validation_job(console_lines(spark, folder), f"{base}/feed", f"{base}/errors")
 
 
 CONSOLE_VALIDATION_SQL = (

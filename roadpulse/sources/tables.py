@@ -78,8 +78,13 @@ def spread(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     reads only the columns a job needs; repeated lines land together, which
     costs at most the single task this spread replaces.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan as it is.
+        return df
+    if splits < target:
         return df.repartition(target, *key)
     return df
 

@@ -15,13 +15,12 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import feed as fd
 from roadpulse.operators import monitor as mon
-from pyspark.sql.streaming import StreamingQuery
-
 from roadpulse.streaming.runtime import (
     StreamFolders,
     max_event_time,
@@ -150,7 +149,7 @@ def running_average_stream(
     return saved.orderBy(F.col("batch").desc()).limit(1).select("avg_volume", "records")
 
 
-def _with_clock(spark: SparkSession, observations: DataFrame, folders: StreamFolders) -> DataFrame:
+def with_clock(spark: SparkSession, observations: DataFrame, folders: StreamFolders) -> DataFrame:
     """Observations unioned with the job's clock rows (time only, no reading)."""
     clock = spark.readStream.schema(CLOCK_SCHEMA).parquet(folders.clock())
     return observations.select("arrival_ts", "weather_main", "traffic_volume").unionByName(clock)
@@ -259,7 +258,7 @@ def sliding_weather_totals_stream(
 
     def build() -> DataFrame:
         decoded = fd.decode_feed(read_landed_feed(spark, landing_dir, max_files), keep=("arrival_ts",))
-        return windowed_totals(_with_clock(spark, decoded, folders), lateness)
+        return windowed_totals(with_clock(spark, decoded, folders), lateness)
 
     run_watermarked(spark, build, folders, "window_totals", lateness, drain)
     return spark.read.parquet(folders.sink("window_totals"))

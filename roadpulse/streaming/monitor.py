@@ -24,7 +24,7 @@ from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import monitor as mon
 from roadpulse.streaming.feed import (
     DEFAULT_LATENESS,
-    _with_clock,
+    with_clock,
     close_feed,
     land_feed,
     run_watermarked,
@@ -67,10 +67,10 @@ def run_outputs(
     run_available(alert_rows.writeStream.format("parquet").outputMode("append"), folders.checkpoint("alerts"), folders.sink("alerts"))
 
     def ticks() -> DataFrame:
-        return tick_totals_stream(_with_clock(spark, read_table_stream(spark, landed, LANDED, max_files), folders), lateness)
+        return tick_totals_stream(with_clock(spark, read_table_stream(spark, landed, LANDED, max_files), folders), lateness)
 
     def windows() -> DataFrame:
-        return windowed_totals(_with_clock(spark, read_table_stream(spark, landed, LANDED, max_files), folders), lateness)
+        return windowed_totals(with_clock(spark, read_table_stream(spark, landed, LANDED, max_files), folders), lateness)
 
     run_watermarked(spark, ticks, folders, "tick_totals", lateness, drain, closed)
     run_watermarked(spark, windows, folders, "window_totals", lateness, drain, closed)

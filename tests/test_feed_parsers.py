@@ -79,3 +79,26 @@ def test_decoding_inverts_encoding(spark, rows):
     got = {r["line_no"]: (r["date_time"], r["weather_main"], r["traffic_volume"]) for r in decoded.collect()}
     # Every encoded line decodes: its volume field is never empty.
     assert got == dict(enumerate(clean))
+
+
+def test_console_job_forwards_valid_lines_as_feed_rows(spark, scratch):
+    import datetime as dt
+    import os
+
+    from roadpulse.plans.feed import console_validation_job
+    from roadpulse.sources.tables import FEED_LINES
+
+    t0 = dt.datetime(2026, 3, 2, 9, 0, 0)
+    # Console entries made up for the test.
+    rows = [(7, 2, t0, " t,Rain,6500 "), (7, 1, t0, "t,Clear,12"), (7, 3, t0, "t,Rain"), (8, 1, t0, "#x")]
+    entries = spark.createDataFrame(rows, "session_id bigint, entry_no int, typed_at timestamp, line string")
+    feed_out, errors_out = os.path.join(scratch, "feed"), os.path.join(scratch, "errors")
+    checked = console_validation_job(entries, feed_out, errors_out)
+    assert checked.count() == 4
+    forwarded = spark.read.schema(FEED_LINES).parquet(feed_out)
+    assert [(r["landing_file"], r["line_no"], r["line"]) for r in forwarded.orderBy("line_no").collect()] == [
+        ("console/7", 1, "t,Clear,12"),
+        ("console/7", 2, "t,Rain,6500"),
+    ]
+    errors = spark.read.parquet(errors_out).collect()
+    assert [(e["entry_no"], e["reason"]) for e in errors] == [(3, "Expected 3 comma-separated fields, got 2 in: t,Rain")]
