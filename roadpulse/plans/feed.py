@@ -15,7 +15,7 @@ from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import feed as fd
 from roadpulse.operators import monitor as mon
 from roadpulse.plans.sql_fragments import FEED_OBSERVATIONS_CTE, pad_sql, strip_sql, tick_sql, to_int_sql
-from roadpulse.sources.tables import console_lines, feed_lines
+from roadpulse.sources.tables import FEED_LINES, console_lines, feed_lines
 from roadpulse.sources.workspace import new_work_folder
 
 FEED_KEEP = ("landing_file", "line_no", "gateway", "arrival_ts")
@@ -282,13 +282,6 @@ def monitor_messages_sql(ticked_cte: str) -> str:
     return f"WITH {ticked_cte} {alerts} UNION ALL {stats} UNION ALL {weather}"
 
 
-def console_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid typed console lines decoded as feed records arriving when typed."""
-    sent = fd.validate_console(console_lines(spark, folder)).where(F.col("status") == fd.VALID)
-    records = sent.select(F.col("typed_at").alias("arrival_ts"), F.col("sent_line").alias("line"))
-    return fd.with_tick(fd.decode_feed(records, keep=("arrival_ts",)))
-
-
 def feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor's three outputs over the whole landed feed, in batch.
 
@@ -300,13 +293,19 @@ def feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def console_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """The monitor's three outputs over the lines operators typed and sent."""
-    return mon.monitor_messages(
-        spark,
-        console_observations(spark, folder),
-        CONGESTION_THRESHOLD,
-        landing=new_work_folder(spark, "console-landing"),
-    )
+    """The monitor's three outputs over the lines operators typed and sent.
+
+    Typed lines are validated first; the valid ones are forwarded to a feed
+    folder with their typing time as arrival, and the monitor's outputs are
+    computed over that forwarded feed (decoded once into a landed table).
+    ``roadpulse.streaming.monitor.live_monitor`` runs on the same folder as a
+    stream and gives the same rows.
+    """
+    base = new_work_folder(spark, "console-monitor")
+    console_validation_job(console_lines(spark, folder), f"{base}/feed", f"{base}/errors")
+    forwarded = spark.read.schema(FEED_LINES).parquet(f"{base}/feed")
+    observations = fd.with_tick(fd.decode_feed(forwarded, keep=("arrival_ts",)))
+    return mon.monitor_messages(spark, observations, CONGESTION_THRESHOLD, landing=f"{base}/landed")
 
 
 CONSOLE_MONITOR_SQL = monitor_messages_sql(

@@ -169,3 +169,24 @@ def test_text_feed_folder_lands_with_arrival_stamps(spark, scratch):
     rows = sorted((r["weather_main"], r["traffic_volume"]) for r in landed.collect())
     assert rows == [("Clear", 4200), ("Rain", 8500)]
     assert landed.where(F.col("arrival_ts").isNull() | F.col("tick").isNull()).count() == 0
+
+
+def test_console_lines_forwarded_to_a_feed_folder_feed_the_streaming_monitor(spark, scratch):
+    from roadpulse.plans.feed import console_validation_job
+
+    # Console entries made up for the test: valid, padded, a note and a mistake.
+    rows = [
+        (1, 1, T0, "t,Rain,8500"),
+        (1, 2, T0 + dt.timedelta(seconds=3), "  t,Clear,4200 "),
+        (1, 3, T0 + dt.timedelta(seconds=4), "# note"),
+        (2, 1, T0 + dt.timedelta(seconds=41), "t,Fog,x"),
+        (2, 2, T0 + dt.timedelta(seconds=47), "t,Fog,7000"),
+    ]
+    entries = spark.createDataFrame(rows, "session_id bigint, entry_no int, typed_at timestamp, line string")
+    feed_dir = os.path.join(scratch, "console-feed")
+    console_validation_job(entries, feed_dir, os.path.join(scratch, "errors"))
+    streamed = monitor.live_monitor(spark, feed_dir, StreamFolders(os.path.join(scratch, "job")))
+    typed = spark.createDataFrame([(r[2], r[3]) for r in rows], "arrival_ts timestamp, line string")
+    batch = mon.monitor_messages(spark, fd.with_tick(fd.decode_feed(typed, keep=("arrival_ts",))), 6000)
+    cols = ["tick", "output", "message"]
+    assert _set(streamed, cols) == _set(batch, cols)
