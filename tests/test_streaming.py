@@ -190,3 +190,16 @@ def test_console_lines_forwarded_to_a_feed_folder_feed_the_streaming_monitor(spa
     batch = mon.monitor_messages(spark, fd.with_tick(fd.decode_feed(typed, keep=("arrival_ts",))), 6000)
     cols = ["tick", "output", "message"]
     assert _set(streamed, cols) == _set(batch, cols)
+
+
+def test_alerts_stream_neither_loses_nor_repeats_across_runs(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    folders = StreamFolders(os.path.join(scratch, "job"))
+    _land(spark, landing, FILES[0])
+    first = sorted(r["traffic_volume"] for r in streams.congestion_alerts_stream(spark, landing, folders).collect())
+    assert first == [6100, 8500]
+    streams.congestion_alerts_stream(spark, landing, folders)
+    for rows in FILES[1:] + [LATE]:
+        _land(spark, landing, rows)
+    again = sorted(r["traffic_volume"] for r in streams.congestion_alerts_stream(spark, landing, folders).collect())
+    assert again == [6001, 6100, 7200, 8500]
