@@ -31,10 +31,16 @@ WINDOW_SECONDS = WINDOW_TICKS * TICK_SECONDS
 MIN_BLOCK_TICKS = 4096
 MAX_BLOCKS = 100_000
 
+# Fixed text of the monitor's messages: the alert box's border and title, the
+# heading of a window block, and the stats line (average, then record count).
 ALERT_BORDER = "+" + "-" * 38 + "+"
 ALERT_TITLE = "|       ** CONGESTION ALERT **         |"
 WEATHER_HEADING = "[WEATHER] Traffic by condition (last 30 s):"
 STATS_FORMAT = "[STATS] Running Average Traffic : %d vehicles/hour  (total processed: %d records)"
+# Value lines of the alert box: values padded on the right to 26 characters.
+ALERT_LINE_FORMATS = ("|  Time    : %-26s|", "|  Weather : %-26s|", "|  Volume  : %-26d|")
+# One line of a window block: condition padded to 20 characters, then its total.
+WINDOW_LINE_FORMAT = "  %-20s -> %d vehicles"
 
 
 # --- running average -------------------------------------------------------
@@ -154,9 +160,9 @@ def alert_message(date_time: str = "date_time", weather: str = "weather_main", v
         F.lit(ALERT_BORDER),
         F.lit(ALERT_TITLE),
         F.lit(ALERT_BORDER),
-        F.format_string("|  Time    : %-26s|", F.col(date_time)),
-        F.format_string("|  Weather : %-26s|", F.col(weather)),
-        F.format_string("|  Volume  : %-26d|", F.col(volume)),
+        F.format_string(ALERT_LINE_FORMATS[0], F.col(date_time)),
+        F.format_string(ALERT_LINE_FORMATS[1], F.col(weather)),
+        F.format_string(ALERT_LINE_FORMATS[2], F.col(volume)),
         F.lit(ALERT_BORDER),
     )
 
@@ -173,7 +179,7 @@ def window_messages(totals: DataFrame, key: str = "window_end") -> DataFrame:
     window holds one row per weather condition seen in 30 seconds of arrivals,
     so gathering it into one message is bounded.
     """
-    line = F.format_string("  %-20s -> %d vehicles", F.col("weather_main"), F.col("total_volume"))
+    line = F.format_string(WINDOW_LINE_FORMAT, F.col("weather_main"), F.col("total_volume"))
     lines = F.array_sort(F.collect_list(F.struct(F.col("weather_main"), line.alias("text"))))
     return totals.groupBy(key).agg(
         F.concat_ws(

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.text import truncating_div
 
+# Labels of the highest and lowest summary rows of each report, and the text
+# of a summary value: the key, two spaces, then its average.
 HOURLY_LABELS = ("PEAK_HOUR", "LOWEST_HOUR")
 WEATHER_LABELS = ("HIGHEST_WEATHER", "LOWEST_WEATHER")
+SUMMARY_FORMAT = "%s  (avg = %d vehicles/hour)"
 
 SECTION_AVERAGES = 0
 SECTION_HIGHEST = 1
@@ -77,7 +80,7 @@ def report(averages: DataFrame, key: str, labels: tuple[str, str]) -> DataFrame:
         .otherwise(F.lit(SECTION_LOWEST))
         .alias("section"),
         "label",
-        F.format_string("%s  (avg = %d vehicles/hour)", F.col(key), F.col("avg_volume")).alias("value"),
+        F.format_string(SUMMARY_FORMAT, F.col(key), F.col("avg_volume")).alias("value"),
     )
     return rows.unionByName(summary)
 

@@ -296,7 +296,7 @@ def both_reports(lines: DataFrame) -> DataFrame:
         return F.struct(
             F.lit(section).alias("section"),
             label.alias("label"),
-            F.format_string("%s  (avg = %d vehicles/hour)", key, avg).alias("value"),
+            F.format_string(profiles.SUMMARY_FORMAT, key, avg).alias("value"),
         )
 
     summaries = best.select(
