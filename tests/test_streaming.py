@@ -203,3 +203,17 @@ def test_alerts_stream_neither_loses_nor_repeats_across_runs(spark, scratch):
         _land(spark, landing, rows)
     again = sorted(r["traffic_volume"] for r in streams.congestion_alerts_stream(spark, landing, folders).collect())
     assert again == [6001, 6100, 7200, 8500]
+
+
+def test_live_monitor_resumes_from_its_checkpoints(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    folders = StreamFolders(os.path.join(scratch, "job"))
+    for rows in FILES[:2]:
+        _land(spark, landing, rows)
+    monitor.live_monitor(spark, landing, folders, drain=False)
+    for rows in FILES[2:] + [LATE]:
+        _land(spark, landing, rows)
+    got = monitor.live_monitor(spark, landing, folders)
+    want = mon.monitor_messages(spark, _batch_observations(spark), 6000)
+    cols = ["tick", "output", "message"]
+    assert _set(got, cols) == _set(want, cols)
