@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import feed as fd
@@ -25,6 +25,7 @@ from roadpulse.streaming.runtime import (
     StreamFolders,
     max_event_time,
     read_landed_feed,
+    read_sink,
     run_available,
     state_partitions,
 )
@@ -44,6 +45,25 @@ CLOCK_SCHEMA = StructType(
 
 FEED_KEEP = ("landing_file", "line_no", "gateway", "arrival_ts")
 
+# Rows of the window totals sink.
+WINDOW_TOTALS = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("weather_main", StringType()),
+        StructField("total_volume", LongType()),
+    ]
+)
+
+# Rows of the per-tick totals sink.
+TICK_TOTALS = StructType(
+    [
+        StructField("tick", LongType()),
+        StructField("volume_sum", LongType()),
+        StructField("records", LongType()),
+    ]
+)
+
 
 def _interval(delta: dt.timedelta) -> str:
     return f"{int(delta.total_seconds())} seconds"
@@ -53,7 +73,7 @@ def feed_stream_read(spark: SparkSession, landing_dir: str, folders: StreamFolde
     """Copy every landed row, unchanged, to a sink; the stream's raw view."""
     stream = read_landed_feed(spark, landing_dir, max_files)
     run_available(stream.writeStream.format("parquet").outputMode("append"), folders.checkpoint("lines"), folders.sink("lines"))
-    return spark.read.parquet(folders.sink("lines"))
+    return read_sink(spark, folders.sink("lines"), stream.schema)
 
 
 def congestion_alerts_stream(
@@ -70,7 +90,7 @@ def congestion_alerts_stream(
     """
     stream = fd.congestion_alerts(fd.decode_feed(read_landed_feed(spark, landing_dir, max_files), keep=FEED_KEEP), threshold)
     run_available(stream.writeStream.format("parquet").outputMode("append"), folders.checkpoint("alerts"), folders.sink("alerts"))
-    return spark.read.parquet(folders.sink("alerts"))
+    return read_sink(spark, folders.sink("alerts"), stream.schema)
 
 
 def feed_quarantine_stream(
@@ -87,7 +107,7 @@ def feed_quarantine_stream(
     )
     writer = checked.writeStream.format("parquet").outputMode("append").partitionBy("status")
     run_available(writer, folders.checkpoint("validation"), folders.sink("validation"))
-    out = spark.read.parquet(folders.sink("validation"))
+    out = read_sink(spark, folders.sink("validation"), checked.schema)
     cols = ["landing_file", "line_no", "line", "status", "reason"]
     return (
         out.where(F.col("status") == fd.VALID).select(*cols),
@@ -106,7 +126,7 @@ def land_feed(spark: SparkSession, stream: DataFrame, folders: StreamFolders) ->
         "arrival_ts", "tick", "date_time", "weather_main", "traffic_volume"
     )
     run_available(decoded.writeStream.format("parquet").outputMode("append"), folders.checkpoint("landed"), folders.sink("landed"))
-    return spark.read.parquet(folders.sink("landed"))
+    return read_sink(spark, folders.sink("landed"), decoded.schema)
 
 
 def feed_landing(spark: SparkSession, landing_dir: str, folders: StreamFolders, max_files: int | None = None) -> DataFrame:
@@ -240,7 +260,8 @@ def close_feed(spark: SparkSession, folders: StreamFolders, observations_path: s
     Jobs that then read the landed table in one micro-batch emit every window
     in a single run. Lines arriving later than the clock are late for them.
     """
-    latest = spark.read.parquet(observations_path).agg(F.max("arrival_ts").alias("m")).first()["m"]
+    arrivals = read_sink(spark, observations_path, StructType([StructField("arrival_ts", TimestampType())]))
+    latest = arrivals.agg(F.max("arrival_ts").alias("m")).first()["m"]
     if latest is not None:
         _ensure_clock(spark, folders)
         write_clock(spark, folders, closing_time(latest, lateness))
@@ -261,4 +282,4 @@ def sliding_weather_totals_stream(
         return windowed_totals(with_clock(spark, decoded, folders), lateness)
 
     run_watermarked(spark, build, folders, "window_totals", lateness, drain)
-    return spark.read.parquet(folders.sink("window_totals"))
+    return read_sink(spark, folders.sink("window_totals"), WINDOW_TOTALS)

@@ -24,6 +24,8 @@ from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import monitor as mon
 from roadpulse.streaming.feed import (
     DEFAULT_LATENESS,
+    TICK_TOTALS,
+    WINDOW_TOTALS,
     with_clock,
     close_feed,
     land_feed,
@@ -31,7 +33,7 @@ from roadpulse.streaming.feed import (
     tick_totals_stream,
     windowed_totals,
 )
-from roadpulse.streaming.runtime import StreamFolders, read_landed_feed, read_table_stream, run_available
+from roadpulse.streaming.runtime import StreamFolders, read_landed_feed, read_sink, read_table_stream, run_available
 
 LANDED = StructType(
     [
@@ -44,6 +46,16 @@ LANDED = StructType(
 )
 
 
+# Rows of the alerts sink and of the monitor's result.
+MESSAGES = StructType(
+    [
+        StructField("tick", LongType()),
+        StructField("output", StringType()),
+        StructField("message", StringType()),
+    ]
+)
+
+
 def run_outputs(
     spark: SparkSession,
     folders: StreamFolders,
@@ -78,12 +90,12 @@ def run_outputs(
 
 def monitor_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """``(tick, output, message)`` from the three output sinks."""
-    alerts = spark.read.parquet(folders.sink("alerts"))
-    totals = spark.read.parquet(folders.sink("tick_totals"))
+    alerts = read_sink(spark, folders.sink("alerts"), MESSAGES)
+    totals = read_sink(spark, folders.sink("tick_totals"), TICK_TOTALS)
     stats = mon.running_average_from_totals(spark, totals).select(
         "tick", F.lit("stats").alias("output"), mon.stats_message().alias("message")
     )
-    windows = spark.read.parquet(folders.sink("window_totals")).withColumn(
+    windows = read_sink(spark, folders.sink("window_totals"), WINDOW_TOTALS).withColumn(
         "tick", (F.unix_seconds(F.col("window_end")) / mon.TICK_SECONDS).cast("bigint") - 1
     )
     weather = mon.window_messages(windows, key="tick").select("tick", F.lit("weather").alias("output"), "message")

@@ -7,9 +7,11 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadpulse.sources.tables import FEED_LINES
 
@@ -100,6 +102,18 @@ def run_available(
     return query
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A file sink's committed rows, read with the stream's own schema.
+
+    A job that has not yet processed any file leaves no data file (or no folder
+    at all); that reads as an empty table rather than an error.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def max_event_time(query: StreamingQuery) -> dt.datetime | None:
     """Latest event time the query saw in this run, from its progress reports."""
     latest = None

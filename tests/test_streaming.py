@@ -217,3 +217,17 @@ def test_live_monitor_resumes_from_its_checkpoints(spark, scratch):
     want = mon.monitor_messages(spark, _batch_observations(spark), 6000)
     cols = ["tick", "output", "message"]
     assert _set(got, cols) == _set(want, cols)
+
+
+def test_an_empty_landing_folder_gives_empty_results(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    runs = {
+        "lines": lambda f: streams.feed_stream_read(spark, landing, f),
+        "alerts": lambda f: streams.congestion_alerts_stream(spark, landing, f),
+        "average": lambda f: streams.running_average_stream(spark, landing, f),
+        "windows": lambda f: streams.sliding_weather_totals_stream(spark, landing, f),
+        "monitor": lambda f: monitor.live_monitor(spark, landing, f),
+    }
+    for name, run in runs.items():
+        assert run(StreamFolders(os.path.join(scratch, name))).count() == 0, name
