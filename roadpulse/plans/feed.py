@@ -58,12 +58,16 @@ def validation_job(lines: DataFrame, output: str) -> DataFrame:
     """
     checked = fd.validate_feed(lines)
     checked.write.partitionBy("status").parquet(output)
-    return read_validation_table(lines.sparkSession, output)
+    return read_validation_table(lines.sparkSession, output, checked.schema)
 
 
-def read_validation_table(spark: SparkSession, output: str) -> DataFrame:
-    """The classified lines of a validation output, with ``status`` from the folders."""
-    return spark.read.parquet(output).select("landing_file", "line_no", "line", "status", "reason")
+def read_validation_table(spark: SparkSession, output: str, schema) -> DataFrame:
+    """The classified lines of a validation output, with ``status`` from the folders.
+
+    Read with the classification's schema, so an output without any line (and
+    so without status folders) reads as an empty table.
+    """
+    return spark.read.schema(schema).parquet(output).select("landing_file", "line_no", "line", "status", "reason")
 
 
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
