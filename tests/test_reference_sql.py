@@ -13,6 +13,7 @@ import duckdb
 import pytest
 
 from roadpulse.plans import feed, history, replay
+from roadpulse.sources.tables import SCHEMAS
 from tests.conftest import sample_folder
 
 JOBS = {
@@ -67,10 +68,19 @@ def _duck(folder):
     return con
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    """The three raw tables with their schemas and no rows."""
+    folder = str(tmp_path_factory.mktemp("empty-tables"))
+    for table, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "empty"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, scale, name):
-    folder = sample_folder(scale)
+def test_job_matches_reference_sql(spark, scale, name, request):
+    folder = request.getfixturevalue("empty_folder") if scale == "empty" else sample_folder(scale)
     job, sql = JOBS[name]
     df = job(spark, folder)
     got = sorted(tuple(_normal(v) for v in row) for row in df.collect())
