@@ -285,12 +285,9 @@ def both_reports(lines: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("avg_volume")).alias("a"), F.col("key").alias("k"))).alias("high"),
         F.min(F.struct(F.col("avg_volume").alias("a"), F.col("key").alias("k"))).alias("low"),
     )
-    labels = {
-        "hourly": profiles.HOURLY_LABELS,
-        "weather": profiles.WEATHER_LABELS,
-    }
-    high_label = F.when(F.col("report") == "hourly", F.lit(labels["hourly"][0])).otherwise(F.lit(labels["weather"][0]))
-    low_label = F.when(F.col("report") == "hourly", F.lit(labels["hourly"][1])).otherwise(F.lit(labels["weather"][1]))
+    hourly = F.col("report") == "hourly"
+    high_label = F.when(hourly, F.lit(profiles.HOURLY_LABELS[0])).otherwise(F.lit(profiles.WEATHER_LABELS[0]))
+    low_label = F.when(hourly, F.lit(profiles.HOURLY_LABELS[1])).otherwise(F.lit(profiles.WEATHER_LABELS[1]))
 
     def summary(section: int, label, key, avg):
         return F.struct(
