@@ -16,7 +16,9 @@ from roadpulse.llm.common import read_corpus_table, stored
 from roadpulse.llm.exact import exact_groups
 from roadpulse.llm.neighbours import nearest_neighbours
 from roadpulse.llm.packing import pack_documents
+from roadpulse.llm.passages import remove_repeats
 from roadpulse.llm.secrets import scan_documents
+from roadpulse.llm.similar import similar_components
 from roadpulse.llm.toxicity import held_out, toxicity_score, train_toxicity
 from roadpulse.llm.warc import read_archives, sha1_base32, write_archives
 from roadpulse.sources.workspace import new_work_folder
@@ -99,3 +101,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, by cosine."""
     return nearest_neighbours(read_corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share three quarters of their five-word shingles."""
+    return similar_components(read_corpus_table(spark, folder, "documents"), similarity=0.75, words=5)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    spans = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return remove_repeats(read_corpus_table(spark, folder, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        spans.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -132,45 +132,61 @@ def scan_new_contents(docs: DataFrame, ledger: DataFrame | None = None, rules: t
 _VERSIONS = "array<struct<kind:string,version:int>>"
 
 
-def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """All spans of each row of ``docs``: ``doc_id`` and ``spans`` (kind, start, end).
+def spans_by_content(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``blob`` and ``spans`` (start, rank, end, kind) of each content with findings.
 
-    Spans are ordered by start, then by the order of ``rules``. One row comes out per
-    row, repeated rows and null ``doc_id`` included.
+    Findings of older rule versions don't count. Spans are ordered by start, then by
+    the order of ``rules``.
     """
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))])
     current = F.create_map(*[x for r in rules for x in (F.lit(r.kind), F.lit(r.version))])
-    spans = (
+    return (
         ledger.where(F.size("spans") > 0)
         .where(current[F.col("kind")] == F.col("version"))
         .select("blob", "kind", order[F.col("kind")].alias("rank"), F.inline("spans"))
         .groupBy("blob")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("spans"))
-    )
-    return address(docs).join(spans, "blob", "left").select(
-        "doc_id", F.coalesce("spans", F.array()).alias("spans")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind"))).alias("spans"))
     )
 
 
+def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """All spans of each row of ``docs``: ``doc_id`` and ``spans``.
+
+    One row comes out per row, repeated rows and null ``doc_id`` included.
+    """
+    found = address(docs).join(spans_by_content(ledger, rules), "blob", "left")
+    return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+
+
 def scan_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Scan ``docs`` with an empty ledger; see ``findings_by_document``."""
     return findings_by_document(docs, stored(scan_new_contents(docs, None, rules), "secret-ledger"), rules)
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by ``[secret]``; overlapping spans become one."""
-    state = F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("end"))
+def redact_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``[secret]``.
+
+    Overlapping secrets become one. Other rows and columns stay as they are, null
+    texts included.
+    """
+    ledger = stored(scan_new_contents(docs, None, rules), "secret-ledger")
+    found = spans_by_content(ledger, rules).toDF("found_blob", "found_spans")
+    text = docs["text"]
+    clean = F.when(found["found_spans"].isNotNull(), _redacted(text, found["found_spans"])).otherwise(text)
+    joined = docs.join(found, F.unhex(F.sha2(text, 256)) == found["found_blob"], "left")
+    return joined.select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
+
+
+def _redacted(text: Column, spans: Column) -> Column:
+    rest = lambda start, size: F.substring(text, (start + 1).cast("int"), size.cast("int"))
     return F.aggregate(
         spans,
-        state,
+        F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("end")),
         lambda s, x: F.struct(
-            F.when(
-                x["start"] >= s["end"],
-                F.concat(s["kept"], F.substring(text, s["end"] + 1, x["start"] - s["end"]), F.lit("[secret]")),
-            )
+            F.when(x["start"] >= s["end"], F.concat(s["kept"], rest(s["end"], x["start"] - s["end"]), F.lit("[secret]")))
             .otherwise(s["kept"])
             .alias("kept"),
             F.greatest(s["end"], x["end"]).alias("end"),
         ),
-        lambda s: F.concat(s["kept"], F.substring(text, s["end"] + 1, F.length(text))),
+        lambda s: F.concat(s["kept"], rest(s["end"], F.length(text))),
     )

@@ -16,47 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.common import text_or_empty
+from roadpulse.llm.hashing import WordHasher, mixed
 
 BITS = 20
-BLOCK = 1 << 20  # characters hashed at once
-BASE = 0x9E3779B97F4A7C15 | 1
 
-# Bytes of words, in lower case: letters, digits and every byte of a non-ASCII character.
-IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
+# Words are runs of letters and digits; every byte of a non-ASCII character counts as one.
+IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(4 * BLOCK + 1, base % 2**64, dtype=np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
-
-
-class WordHasher:
-    """Hashes all words of a text at once, from running sums of a polynomial over its bytes."""
-
-    def __init__(self):
-        self.up, self.down = _powers(BASE), _powers(pow(BASE, -1, 2**64))
-
-    def words(self, text: str) -> np.ndarray:
-        found, start = [np.empty(0, dtype=np.uint64)], 0
-        while start < len(text):
-            # A block ends at a space, or in the middle of a word longer than a block.
-            end = start + BLOCK
-            end = len(text) if end >= len(text) else (text.rfind(" ", start + 1, end) + 1 or end)
-            data = np.frombuffer(text[start:end].lower().encode("utf-8", "replace")[: len(self.up) - 1], dtype=np.uint8)
-            edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False, append=False))
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(data * self.up[: len(data)], dtype=np.uint64)])
-            found.append((sums[edges[1::2]] - sums[edges[::2]]) * self.down[edges[::2]])
-            start = end
-        return np.concatenate(found)
-
-    def features(self, text: str) -> np.ndarray:
-        """Distinct buckets of the text's words, word pairs and skipping pairs."""
-        words = self.words(text)
-        pairs = words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:]
-        skips = words[:-2] * np.uint64(0xA0761D6478BD642F) + words[2:]
-        mixed = np.concatenate([words, pairs, skips]) * np.uint64(0xE7037ED1A0B428DB)
-        return np.unique((mixed >> np.uint64(64 - BITS)).astype(np.int32))
+def text_features(hasher: WordHasher, text: str) -> np.ndarray:
+    """Distinct buckets of the text's words, word pairs and skipping pairs, in lower case."""
+    words = hasher.words(text.lower())
+    pairs = words[:-1] * np.uint64(0xA0761D6478BD642F) + words[1:]
+    skips = words[:-2] * np.uint64(0x8EBC6AF09C88C6E3) + words[2:]
+    buckets = mixed(np.concatenate([words, pairs, skips])) >> np.uint64(64 - BITS)
+    return np.unique(buckets.astype(np.int32))
 
 
 def fit_ftrl(
@@ -106,9 +80,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     )
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher = WordHasher(IN_WORD)
         for batch in batches:
-            buckets = [hasher.features(text.as_py()) for text in batch.column(2)]
+            buckets = [text_features(hasher, text.as_py()) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(buckets, pa.list_(pa.int32()))],
                 names=["doc_id", "toxic", "buckets"],
@@ -144,10 +118,10 @@ def toxicity_score(model: list[tuple[int, float]], text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hasher, weights = WordHasher(), np.zeros(2**BITS + 1)
+        hasher, weights = WordHasher(IN_WORD), np.zeros(2**BITS + 1)
         weights[at] = values
         for texts in batches:
-            sums = np.array([weights[hasher.features(t)].sum() for t in texts], dtype=np.float64) + weights[-1]
+            sums = np.array([weights[text_features(hasher, t)].sum() for t in texts], dtype=np.float64) + weights[-1]
             yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
 
     return score(F.coalesce(text, F.lit("")))
