@@ -26,16 +26,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smallest, then its smaller ones. Only a count and a checksum of the links
     reach the driver.
     """
-    pair = lambda a, b: (F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-    links, before = links.where("u != v").select(*pair("u", "v")).distinct(), None
+    both_ways = lambda a, b, c, d: F.inline(
+        F.array(*[F.struct(F.col(x).alias("u"), F.col(y).alias("v")) for x, y in ((a, b), (c, d))])
+    )
+    links, before = stored(links.where("u != v").distinct(), "links"), None
     while True:
-        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _pull(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u != v").distinct()
-        small = _pull(large)
-        links = stored(
-            small.select("v", "m").union(small.select("u", "m")).toDF("u", "v").where("u != v").distinct(), "links"
-        )
+        large = _pull(links.select(both_ways("u", "v", "v", "u"))).where("v > u and v != m")
+        small = _pull(large.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        # Each link (u, v) of the second step becomes links of both ends to the least node.
+        found = small.select(both_ways("v", "m", "u", "m")).where("u != v").distinct()
+        links = stored(found, "links")
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == before:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -128,7 +128,7 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
         & (F.col("low") <= F.col("size") / similarity + 1e-6)
         & (F.col("high") >= F.col("size") * similarity - 1e-6)
     )
-    second = _open(qualified.select("set_id", "group"), groups.select("set_id", "group"), tokens, similarity)
+    second = stored(_open(qualified.select("set_id", "group"), groups.select("set_id", "group"), tokens, similarity), "links-between-groups")
     joined = connected_components(first.union(second))
 
     labelled = sketches.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
