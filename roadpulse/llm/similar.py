@@ -30,6 +30,7 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)])
 
 COMMON_TEXTS = 32  # texts that must share a token for it to count as common
 MOST_COMMON = 250_000  # common tokens sent to every task, 2 MB
+GROUPING_ROUNDS = 2
 BUCKET_TOKENS = 1_000_000
 OPEN_ROWS = 1_000  # members of a group, or texts compared with it, in one task
 
@@ -93,26 +94,38 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
 
     sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     sets = stored(sets.join(shared.select("set_id").distinct(), "set_id"), "sharing-sets")
-    tokens = stored(_token_sets(texts, sets, words), "token-sets")
-
-    # Groups: each text joins the text that leads most of its head tokens, if they are similar.
-    leaders = shared.groupBy("token").agg(F.min("set_id").alias("leader"))
-    votes = shared.join(leaders, "token").where("set_id != leader").groupBy("set_id", "leader").count()
-    choice = votes.groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
-    asked = choice.select("set_id", F.col("best.leader").alias("group"))
-    leading = asked.select(F.col("group").alias("set_id")).distinct().withColumn("group", F.col("set_id"))
-    first = stored(_open(asked, leading, tokens, similarity), "group-links")
-    grouped = connected_components(first)
-    groups = stored(
-        sets.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "set_id", "size", F.coalesce("component", "set_id").alias("group")
-        ),
-        "groups",
-    )
+
+    def compare(asked: DataFrame, members: DataFrame, purpose: str) -> DataFrame:
+        asked = stored(asked.distinct(), "asked-groups")
+        members = members.join(asked.select("group").distinct(), "group")
+        wanted = asked.select("set_id").union(members.select("set_id")).distinct().join(sets, "set_id")
+        tokens = stored(_token_sets(texts, stored(wanted, "compared-sets"), words), "token-sets")
+        return stored(_open(asked, members, tokens, similarity), purpose)
+
+    # Grouping: each text asks the largest group that holds many of its head tokens. What is
+    # missed here only makes more work for the matrix.
+    links, groups = None, sets.select("set_id", "size", F.col("set_id").alias("group"))
+    for _ in range(GROUPING_ROUNDS):
+        about, entries = _matrix_rows(shared, groups)
+        leaders = entries.groupBy("token").agg(F.max(F.struct("members", "group")).alias("leader"))
+        votes = (
+            entries.join(leaders, "token")
+            .where(F.col("group") != F.col("leader.group"))
+            .groupBy("set_id", "size", "leader")
+            .count()
+            .where(F.col("count") >= F.col("size") * (1 - similarity) / 4)
+        )
+        best = votes.groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
+        found = compare(best.select("set_id", "best.leader.group"), groups.select("group", "set_id"), "group-links")
+        links = found if links is None else links.union(found)
+        grouped = connected_components(links).withColumnRenamed("node", "set_id")
+        groups = stored(
+            sets.join(grouped, "set_id", "left").select("set_id", "size", F.coalesce("component", "set_id").alias("group")),
+            "groups",
+        )
 
     # The matrix: which tokens the members of each group have among their heads.
-    about = groups.groupBy("group").agg(F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
-    entries = shared.join(groups, "set_id").join(about.select("group", "members"), "group")
+    about, entries = _matrix_rows(shared, groups)
     matrix = entries.select("token", F.struct("members", "group").alias("other")).distinct()
     several = matrix.groupBy("token").count().where("count > 1").select("token")
     # The text of the smaller group asks the larger one.
@@ -128,8 +141,8 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
         & (F.col("low") <= F.col("size") / similarity + 1e-6)
         & (F.col("high") >= F.col("size") * similarity - 1e-6)
     )
-    second = stored(_open(qualified.select("set_id", "group"), groups.select("set_id", "group"), tokens, similarity), "links-between-groups")
-    joined = connected_components(first.union(second))
+    second = compare(qualified.select("set_id", "group"), groups.select("group", "set_id"), "links-between-groups")
+    joined = connected_components(links.union(second))
 
     labelled = sketches.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
@@ -140,6 +153,14 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
     return linked.join(smallest, "component").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
+def _matrix_rows(shared: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The size range and number of members of each group; its members' head tokens."""
+    about = groups.groupBy("group").agg(
+        F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high")
+    )
+    return about, shared.join(groups, "set_id").join(about.select("group", "members"), "group")
+
+
 def _sketches(texts: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``set_id`` of each text.
 
@@ -258,7 +279,6 @@ def _open(asked: DataFrame, members: DataFrame, tokens: DataFrame, similarity: f
     ``asked`` holds (``set_id``, ``group``), ``members`` the groups' (``set_id``,
     ``group``). Large groups, and groups asked by many, are compared in blocks.
     """
-    asked = asked.distinct()
     size = lambda df, name: df.groupBy("group").agg(F.ceil(F.count("*") / OPEN_ROWS).alias(name))
     grid = size(members, "member_blocks").join(size(asked, "asked_blocks"), "group")
     place = lambda blocks: F.pmod(F.xxhash64("set_id"), F.col(blocks)).alias(f"{blocks}_at")
