@@ -32,6 +32,7 @@ COMMON_TEXTS = 32  # texts that must share a token for it to count as common
 MOST_COMMON = 250_000  # common tokens sent to every task, 2 MB
 GROUPING_ROUNDS = 2
 BUCKET_TOKENS = 1_000_000
+MOST_BROADCAST = 500_000  # sets looked up without moving the texts, 8 MB
 OPEN_ROWS = 1_000  # members of a group, or texts compared with it, in one task
 
 
@@ -268,7 +269,10 @@ def _token_sets(texts: DataFrame, sets: DataFrame, words: int) -> DataFrame:
                 names=["set_id", "tokens"],
             )
 
-    chosen = texts.join(sets.select("set_id", F.col("doc_id").alias("of")), F.col("doc_id").eqNullSafe(F.col("of")))
+    sets = sets.select("set_id", F.col("doc_id").alias("of"))
+    if sets.count() <= MOST_BROADCAST:
+        sets = F.broadcast(sets)
+    chosen = texts.join(sets, F.col("doc_id").eqNullSafe(F.col("of")))
     # Rows repeated under one doc_id may give a set twice.
     return chosen.select("set_id", "text").mapInArrow(tokenize, "set_id long, tokens binary")
 
