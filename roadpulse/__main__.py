@@ -1,10 +1,10 @@
 """Command line: run the history jobs and the feed monitor on folders of files.
 
-    python -m roadpulse hourly-report  HISTORY OUTPUT [--overwrite]
-    python -m roadpulse weather-report HISTORY OUTPUT [--overwrite]
-    python -m roadpulse profiles       HISTORY HOURLY_OUTPUT WEATHER_OUTPUT [--overwrite]
+    python -m roadpulse hourly-report  HISTORY OUTPUT
+    python -m roadpulse weather-report HISTORY OUTPUT
+    python -m roadpulse profiles       HISTORY HOURLY_OUTPUT WEATHER_OUTPUT
     python -m roadpulse backfill       HISTORY FEED_FOLDER
-    python -m roadpulse monitor        LANDING WORK [--max-files N] [--keep-open]
+    python -m roadpulse monitor        LANDING WORK [--max-files N]
     python -m roadpulse monitor        LANDING WORK --live [--trigger "5 seconds"]
 
 HISTORY is a folder of history text files (every file in it is read). LANDING
@@ -15,6 +15,8 @@ monitor's checkpoints and sinks, so running again resumes.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -33,12 +35,10 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("history")
         p.add_argument("output")
-        p.add_argument("--overwrite", action="store_true")
     p = sub.add_parser("profiles")
     p.add_argument("history")
     p.add_argument("hourly_output")
     p.add_argument("weather_output")
-    p.add_argument("--overwrite", action="store_true")
     p = sub.add_parser("backfill")
     p.add_argument("history")
     p.add_argument("feed")
@@ -46,7 +46,6 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("landing")
     p.add_argument("work")
     p.add_argument("--max-files", type=int, default=None)
-    p.add_argument("--keep-open", action="store_true", help="do not close the last windows (more files will land)")
     p.add_argument("--live", action="store_true", help="run continuously with a processing-time trigger")
     p.add_argument("--trigger", default="5 seconds")
     args = parser.parse_args(argv)
@@ -61,11 +60,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("hourly-report", "weather-report", "profiles", "backfill"):
         lines = scan_text_lines(spark, args.history, root=args.history)
     if args.command == "hourly-report":
-        hist_jobs.hourly_report_job(lines, args.output, overwrite=args.overwrite)
+        hist_jobs.hourly_report_job(lines, args.output)
     elif args.command == "weather-report":
-        hist_jobs.weather_report_job(lines, args.output, overwrite=args.overwrite)
+        hist_jobs.weather_report_job(lines, args.output)
     elif args.command == "profiles":
-        hist_jobs.history_profiles_job(lines, args.hourly_output, args.weather_output, overwrite=args.overwrite)
+        hist_jobs.history_profiles_job(lines, args.hourly_output, args.weather_output)
     elif args.command == "backfill":
         result = replay.write_backfill(replay.backfill_records(lines), args.feed)
         print(f"records sent: {result.records}")
@@ -76,9 +75,10 @@ def main(argv: list[str] | None = None) -> int:
         spark.streams.awaitAnyTermination()
     elif args.command == "monitor":
         folders = StreamFolders(args.work)
-        messages = monitor.live_monitor(spark, args.landing, folders, args.max_files, drain=not args.keep_open)
-        for row in messages.orderBy("tick", "output").toLocalIterator():
-            print(row["message"])
+        messages = monitor.live_monitor(spark, args.landing, folders, args.max_files)
+        path = os.path.join(args.work, "messages", f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}")
+        messages.sort("tick", "output").write.json(path)
+        print(f"messages written to {path}")
     return 0
 
 

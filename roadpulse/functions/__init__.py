@@ -1,25 +1 @@
 """Column expressions shared by the parsers and the message renderers."""
-
-from roadpulse.functions.text import (
-    CONGESTION_THRESHOLD,
-    fields,
-    field,
-    hour_of,
-    is_two_digits,
-    java_field_count,
-    strip,
-    to_int,
-    truncating_div,
-)
-
-__all__ = [
-    "CONGESTION_THRESHOLD",
-    "fields",
-    "field",
-    "hour_of",
-    "is_two_digits",
-    "java_field_count",
-    "strip",
-    "to_int",
-    "truncating_div",
-]

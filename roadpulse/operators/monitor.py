@@ -127,21 +127,28 @@ def window_bounds(tick_col: str = "tick") -> list:
     return [start.alias("window_start"), end.alias("window_end")]
 
 
-def sliding_weather_totals(observations: DataFrame) -> DataFrame:
-    """``(tick, weather_main, total_volume)`` over ticks ``t-5 .. t``.
+def weather_tick_totals(observations: DataFrame) -> DataFrame:
+    """``(tick, weather_main, volume_sum)`` per tick and condition with observations."""
+    return observations.groupBy("tick", "weather_main").agg(F.sum("traffic_volume").cast("bigint").alias("volume_sum"))
 
-    Each observation is counted in the six windows it belongs to. The spread
-    happens before the shuffle and the sum is combined map-side, so only one
-    row per (tick, weather) and partition crosses the network.
-    """
-    spread = observations.select(
+
+def sliding_totals_from_ticks(totals: DataFrame) -> DataFrame:
+    """``(tick, weather_main, total_volume)`` over ticks ``t-5 .. t``, from per-tick totals."""
+    spread = totals.select(
         F.explode(F.sequence(F.col("tick"), F.col("tick") + (WINDOW_TICKS - 1))).alias("tick"),
         "weather_main",
-        "traffic_volume",
-    )
-    return spread.groupBy("tick", "weather_main").agg(
-        F.sum("traffic_volume").cast("bigint").alias("total_volume")
+        "volume_sum",
     )
+    return spread.groupBy("tick", "weather_main").agg(F.sum("volume_sum").cast("bigint").alias("total_volume"))
+
+
+def sliding_weather_totals(observations: DataFrame) -> DataFrame:
+    """``(tick, weather_main, total_volume)`` over ticks ``t-5 .. t``.
+
+    Observations are first summed per tick and condition. Only those small totals are
+    spread over the six windows that each belongs to.
+    """
+    return sliding_totals_from_ticks(weather_tick_totals(observations))
 
 
 def with_window_bounds(totals: DataFrame) -> DataFrame:

@@ -114,9 +114,12 @@ def console_validation_job(entries: DataFrame, feed_output: str, errors_output:
     (landing file ``console/<session>``, line number = entry number, arrival =
     typing time), ordered by session and entry, so the monitor reads them like
     any gateway's feed. Rejected lines are written with their reasons to
-    ``errors_output``. Returns every entry's classification.
+    ``errors_output``. Returns every entry's classification. Each line is parsed once.
     """
-    checked = fd.validate_console(entries)
+    spark, classified = entries.sparkSession, fd.validate_console(entries)
+    path = new_work_folder(spark, "console-checked")
+    classified.write.parquet(path)
+    checked = spark.read.schema(classified.schema).parquet(path)
     forwarded = checked.where(F.col("status") == fd.VALID).select(
         F.concat(F.lit("console/"), F.col("session_id").cast("string")).alias("landing_file"),
         F.col("entry_no").cast("bigint").alias("line_no"),

@@ -8,6 +8,7 @@ monitor tick.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -20,6 +21,8 @@ from roadpulse.plans.sql_fragments import field_sql, strip_sql, to_int_sql
 from roadpulse.sources.tables import history_lines
 from roadpulse.sources.workspace import checkpoint_root, new_work_folder
 
+LOG = logging.getLogger(__name__)
+
 # Milliseconds between two replayed records.
 REPLAY_PACE_MS = 500
 # Records per 5-second tick at that pace.
@@ -91,18 +94,18 @@ def write_backfill(records: DataFrame, path: str) -> BackfillResult:
 
     Each text line is the feed line with the record's arrival offset in
     milliseconds appended as a fourth field, which feed decoding ignores. Files
-    hold contiguous ranges of ``seq``. The number of records written is counted
-    during the write itself.
+    hold whole blocks of records, each in the order of ``seq``. The number of records
+    is counted during the write itself and logged.
     """
     observation = Observation("backfill")
     out = (
-        records.repartitionByRange("seq")
-        .sortWithinPartitions("seq")
-        .select(F.concat(F.col("line"), F.lit(","), F.col("arrival_offset_ms").cast("string")).alias("value"))
+        records.select(F.concat(F.col("line"), F.lit(","), F.col("arrival_offset_ms").cast("string")).alias("value"))
         .observe(observation, F.count(F.lit(1)).alias("records"))
     )
     out.write.mode("errorifexists").text(path)
-    return BackfillResult(path, int(observation.get["records"]))
+    result = BackfillResult(path, int(observation.get["records"]))
+    LOG.info("%d records sent to %s", result.records, path)
+    return result
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ written as ``label<TAB>value`` lines in section, then label byte order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,22 @@ def render_report_lines(report: DataFrame) -> DataFrame:
     )
 
 
-def write_report(report: DataFrame, path: str, overwrite: bool = False) -> None:
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if one of ``paths`` exists, before a long job writes there."""
+    for path in paths:
+        try:
+            spark.read.format("binaryFile").load(path)
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            raise FileExistsError(path)
+
+
+def write_report(report: DataFrame, path: str) -> None:
     """Write a report as exactly one UTF-8 text file in folder ``path``.
 
-    Fails when ``path`` exists unless ``overwrite`` is set, in which case the
-    folder is replaced. Labels and values are written as they are: no quoting,
+    Fails when ``path`` exists. Labels and values are written as they are: no quoting,
     trimming or escaping. A report holds one row per key plus two summary rows,
     so gathering it into one partition for the single output file is cheap.
     """
@@ -34,7 +46,7 @@ def write_report(report: DataFrame, path: str, overwrite: bool = False) -> None:
         .sortWithinPartitions("section", "label")
         .select("text")
     )
-    lines.write.mode("overwrite" if overwrite else "errorifexists").text(path)
+    lines.write.mode("errorifexists").text(path)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:

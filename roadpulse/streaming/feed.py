@@ -8,67 +8,32 @@ folders it resumes from the checkpoint and processes only new files.
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from roadpulse.functions.text import CONGESTION_THRESHOLD
+from roadpulse.functions.text import CONGESTION_THRESHOLD, truncating_div
 from roadpulse.operators import feed as fd
 from roadpulse.operators import monitor as mon
 from roadpulse.streaming.runtime import (
     StreamFolders,
-    max_event_time,
     read_landed_feed,
     read_sink,
+    read_state,
     run_available,
-    state_partitions,
-)
-
-# Lines land one to a few minutes after they arrive; windows stay open this long
-# after the latest arrival seen so late-landed lines still count in them.
-DEFAULT_LATENESS = dt.timedelta(minutes=10)
-
-# Rows a clock file holds: a timestamp that moves event time forward and no reading.
-CLOCK_SCHEMA = StructType(
-    [
-        StructField("arrival_ts", TimestampType()),
-        StructField("weather_main", StringType()),
-        StructField("traffic_volume", IntegerType()),
-    ]
+    run_state,
 )
 
 FEED_KEEP = ("landing_file", "line_no", "gateway", "arrival_ts")
 
-# Rows of the window totals sink.
-WINDOW_TOTALS = StructType(
-    [
-        StructField("window_start", TimestampType()),
-        StructField("window_end", TimestampType()),
-        StructField("weather_main", StringType()),
-        StructField("total_volume", LongType()),
-    ]
-)
-
-# Rows of the per-tick totals sink.
-TICK_TOTALS = StructType(
-    [
-        StructField("tick", LongType()),
-        StructField("volume_sum", LongType()),
-        StructField("records", LongType()),
-    ]
+# What the state of each aggregate holds: its keys, then its sums.
+ALL_TIME_TOTALS = StructType([StructField("volume_sum", LongType()), StructField("records", LongType())])
+TICK_TOTALS = StructType([StructField("tick", LongType()), *ALL_TIME_TOTALS])
+WEATHER_TOTALS = StructType(
+    [StructField("tick", LongType()), StructField("weather_main", StringType()), StructField("volume_sum", LongType())]
 )
 
 
-def _interval(delta: dt.timedelta) -> str:
-    return f"{int(delta.total_seconds())} seconds"
-
-
 def feed_stream_read(spark: SparkSession, landing_dir: str, folders: StreamFolders, max_files: int | None = None) -> DataFrame:
     """Copy every landed row, unchanged, to a sink; the stream's raw view."""
     stream = read_landed_feed(spark, landing_dir, max_files)
@@ -139,147 +104,27 @@ def running_average_stream(
 ) -> DataFrame:
     """All-time running average of the feed, kept as checkpointed state.
 
-    A global sum and count aggregate, combined per partition before the
-    shuffle, emitted whole after every micro-batch. After each run the figures
-    of its last committed batch are also saved, append-only, as a one-row table
-    under ``batch=<id>``; the newest one is returned, so the figures survive
-    runs that find no new files and a restarted driver.
+    A global sum and count, combined per partition before the shuffle and updated by
+    every micro-batch. The figures are read from the committed state, so a stop at any
+    point neither loses nor repeats a record.
     """
     decoded = fd.decode_feed(read_landed_feed(spark, landing_dir, max_files))
-    totals = decoded.agg(
-        F.sum("traffic_volume").cast("bigint").alias("_sum"), F.count("traffic_volume").alias("records")
-    )
-    name = "running_average_" + re.sub(r"\W", "_", os.path.basename(folders.base.rstrip("/")))
-    writer = totals.writeStream.format("memory").queryName(name).outputMode("complete")
-    query = run_available(writer, folders.checkpoint("running_average"), None, spark, state_partitions(spark))
-    latest = spark.table(name).where(F.col("records") > 0).select(
-        F.expr("cast(_sum div records as bigint)").alias("avg_volume"), "records"
-    )
-    snapshots = folders.sink("running_average")
-    progress = query.lastProgress
-    if progress is not None and latest.take(1):
-        try:
-            latest.coalesce(1).write.mode("errorifexists").parquet(os.path.join(snapshots, f"batch={progress['batchId']}"))
-        except AnalysisException:
-            pass  # this batch's figures were saved by an earlier attempt
-    try:
-        saved = spark.read.parquet(snapshots)
-    except AnalysisException:
-        return latest
-    return saved.orderBy(F.col("batch").desc()).limit(1).select("avg_volume", "records")
-
-
-def with_clock(spark: SparkSession, observations: DataFrame, folders: StreamFolders) -> DataFrame:
-    """Observations unioned with the job's clock rows (time only, no reading)."""
-    clock = spark.readStream.schema(CLOCK_SCHEMA).parquet(folders.clock())
-    return observations.select("arrival_ts", "weather_main", "traffic_volume").unionByName(clock)
-
-
-def write_clock(spark: SparkSession, folders: StreamFolders, at: dt.datetime) -> None:
-    """Move the job's event time to ``at`` with a clock row, closing earlier windows."""
-    spark.createDataFrame([(at, None, None)], CLOCK_SCHEMA).coalesce(1).write.mode("append").parquet(folders.clock())
-
-
-def _ensure_clock(spark: SparkSession, folders: StreamFolders) -> None:
-    if "://" not in folders.clock():
-        os.makedirs(folders.clock(), exist_ok=True)
-
-
-def windowed_totals(observations: DataFrame, lateness: dt.timedelta) -> DataFrame:
-    """30-second, 5-second-slide weather totals on arrival time, closed by watermark."""
-    return (
-        observations.withWatermark("arrival_ts", _interval(lateness))
-        .groupBy(F.window("arrival_ts", f"{mon.WINDOW_SECONDS} seconds", "5 seconds"), "weather_main")
-        .agg(F.sum("traffic_volume").cast("bigint").alias("total_volume"))
-        .where(F.col("total_volume").isNotNull())
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "weather_main",
-            "total_volume",
-        )
-    )
-
-
-def tick_totals_stream(observations: DataFrame, lateness: dt.timedelta) -> DataFrame:
-    """Per-tick sums and counts on arrival time, closed by watermark."""
-    return (
-        observations.withWatermark("arrival_ts", _interval(lateness))
-        .groupBy(F.window("arrival_ts", "5 seconds"))
-        .agg(
-            F.sum("traffic_volume").cast("bigint").alias("volume_sum"),
-            F.count("traffic_volume").alias("records"),
-        )
-        .where(F.col("records") > 0)
-        .select(
-            (F.unix_seconds(F.col("window.start")) / 5).cast("bigint").alias("tick"),
-            "volume_sum",
-            "records",
-        )
-    )
-
-
-def closing_time(latest: dt.datetime, lateness: dt.timedelta) -> dt.datetime:
-    """Event time that puts the watermark past every window holding ``latest``."""
-    return latest + lateness + dt.timedelta(seconds=mon.WINDOW_SECONDS + 10)
-
-
-def run_watermarked(
-    spark: SparkSession,
-    build,
-    folders: StreamFolders,
-    name: str,
-    lateness: dt.timedelta,
-    drain: bool,
-    closed: bool = False,
-) -> None:
-    """Run a watermarked append job; with ``drain``, close every open window.
-
-    Draining writes a clock row past the latest arrival seen plus the lateness
-    and a window, then runs once more so the watermark passes every window.
-    Use it when the feed has ended: later lines older than the clock are late.
-    With ``closed`` the clock already stands past everything (``close_feed``
-    ran before this run), so the first run emits every window.
-    """
-    _ensure_clock(spark, folders)
-    partitions = state_partitions(spark)
-
-    def run() -> StreamingQuery:
-        writer = build().writeStream.format("parquet").outputMode("append")
-        return run_available(writer, folders.checkpoint(name), folders.sink(name), spark, partitions)
-
-    latest = max_event_time(run())
-    if drain and not closed and latest is not None:
-        write_clock(spark, folders, closing_time(latest, lateness))
-        run()
-
-
-def close_feed(spark: SparkSession, folders: StreamFolders, observations_path: str, lateness: dt.timedelta) -> None:
-    """Write the clock row that closes a feed whose observations are all landed.
-
-    Jobs that then read the landed table in one micro-batch emit every window
-    in a single run. Lines arriving later than the clock are late for them.
-    """
-    arrivals = read_sink(spark, observations_path, StructType([StructField("arrival_ts", TimestampType())]))
-    latest = arrivals.agg(F.max("arrival_ts").alias("m")).first()["m"]
-    if latest is not None:
-        _ensure_clock(spark, folders)
-        write_clock(spark, folders, closing_time(latest, lateness))
+    totals = decoded.agg(F.sum("traffic_volume").alias("volume_sum"), F.count("traffic_volume").alias("records"))
+    run_state(totals, folders.checkpoint("running_average"))
+    state = read_state(spark, folders.checkpoint("running_average"), ALL_TIME_TOTALS)
+    return state.where("records > 0").select(truncating_div("volume_sum", "records").alias("avg_volume"), "records")
 
 
 def sliding_weather_totals_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    folders: StreamFolders,
-    max_files: int | None = None,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
-    drain: bool = True,
+    spark: SparkSession, landing_dir: str, folders: StreamFolders, max_files: int | None = None
 ) -> DataFrame:
-    """Weather totals per 30-second window of arrivals, each emitted once when closed."""
+    """Weather totals per 30-second window of arrivals, one row per window and condition.
 
-    def build() -> DataFrame:
-        decoded = fd.decode_feed(read_landed_feed(spark, landing_dir, max_files), keep=("arrival_ts",))
-        return windowed_totals(with_clock(spark, decoded, folders), lateness)
-
-    run_watermarked(spark, build, folders, "window_totals", lateness, drain)
-    return read_sink(spark, folders.sink("window_totals"), WINDOW_TOTALS)
+    The state holds one sum per 5-second tick and condition, from which the windows
+    follow. It is never closed, so lines count in their own windows however late or
+    out of order they land.
+    """
+    decoded = fd.with_tick(fd.decode_feed(read_landed_feed(spark, landing_dir, max_files), keep=("arrival_ts",)))
+    run_state(mon.weather_tick_totals(decoded), folders.checkpoint("weather_totals"))
+    totals = read_state(spark, folders.checkpoint("weather_totals"), WEATHER_TOTALS)
+    return mon.with_window_bounds(mon.sliding_totals_from_ticks(totals))

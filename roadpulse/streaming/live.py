@@ -1,33 +1,23 @@
 """Continuous operation of the monitor on a live feed.
 
 ``start_live_monitor`` starts the landing query and the three outputs with a
-processing-time trigger (every 5 seconds by default) and returns the running
-queries; wait on them with ``spark.streams.awaitAnyTermination()``. Rows of a
-``rate`` heartbeat, stamped with processing time and carrying no reading, are
-unioned into the windowed outputs so that event time keeps advancing while the
-feed is silent: windows close and drain on schedule even when no line arrives.
+processing-time trigger (every 5 seconds by default) and returns the running queries;
+wait on them with ``spark.streams.awaitAnyTermination()``. The totals are kept per
+tick of arrival and never closed, so nothing depends on how far decoding is behind:
+a backlog appears in all outputs as soon as it is decoded, and silent ticks are filled
+in when ``monitor_result`` reads the messages.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import feed as fd
-from roadpulse.operators import monitor as mon
-from roadpulse.streaming.feed import DEFAULT_LATENESS, tick_totals_stream, windowed_totals
-from roadpulse.streaming.monitor import LANDED
-from roadpulse.streaming.runtime import (
-    StreamFolders,
-    read_landed_feed,
-    read_table_stream,
-    starting_with_partitions,
-    state_partitions,
-)
+from roadpulse.streaming.monitor import monitor_outputs
+from roadpulse.streaming.runtime import StreamFolders, read_landed_feed, starting_with_partitions, state_partitions
 
 DEFAULT_TRIGGER = f"{fd.TICK_SECONDS} seconds"
 
@@ -53,26 +43,13 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return stamp_arrivals(lines.select(F.col("value").alias("line")))
 
 
-def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
-    """Processing-time clock rows: an arrival time and no reading."""
-    beats = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    return beats.select(
-        F.col("timestamp").alias("arrival_ts"),
-        F.lit(None).cast("string").alias("weather_main"),
-        F.lit(None).cast("int").alias("traffic_volume"),
-    )
-
-
-def _start(df: DataFrame, folders: StreamFolders, name: str, trigger: str) -> StreamingQuery:
+def _start(df: DataFrame, folders: StreamFolders, name: str, trigger: str, sink: str = "parquet") -> StreamingQuery:
     spark = df.sparkSession
+    writer = df.writeStream.format(sink).option("checkpointLocation", folders.checkpoint(name)).trigger(processingTime=trigger)
     with starting_with_partitions(spark, state_partitions(spark)):
-        return (
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", folders.checkpoint(name))
-            .trigger(processingTime=trigger)
-            .start(folders.sink(name))
-        )
+        if sink == "noop":  # The totals live in the checkpoint.
+            return writer.outputMode("update").start()
+        return writer.outputMode("append").start(folders.sink(name))
 
 
 def start_live_monitor(
@@ -81,10 +58,9 @@ def start_live_monitor(
     folders: StreamFolders,
     trigger: str = DEFAULT_TRIGGER,
     threshold: int = CONGESTION_THRESHOLD,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
-    with_heartbeat: bool = True,
+    max_files: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start landing, alerts, tick totals and window totals as four live queries.
+    """Start landing, alerts, tick totals and weather totals as four live queries.
 
     ``lines`` is a streaming DataFrame of feed lines with ``arrival_ts`` (or
     without, to be stamped on arrival), for example ``read_landed_feed``.
@@ -93,21 +69,14 @@ def start_live_monitor(
     decoded = fd.with_tick(fd.decode_feed(stamp_arrivals(lines), keep=("arrival_ts",))).select(
         "arrival_ts", "tick", "date_time", "weather_main", "traffic_volume"
     )
-    queries = [_start(decoded, folders, "landed", trigger)]
-    landed = folders.sink("landed")
-
-    alerts = read_table_stream(spark, landed, LANDED).where(F.col("traffic_volume") > threshold)
-    queries.append(
-        _start(alerts.select("tick", F.lit("alert").alias("output"), mon.alert_message().alias("message")), folders, "alerts", trigger)
-    )
-
-    def observations() -> DataFrame:
-        rows = read_table_stream(spark, landed, LANDED).select("arrival_ts", "weather_main", "traffic_volume")
-        return rows.unionByName(heartbeat(spark)) if with_heartbeat else rows
-
-    queries.append(_start(tick_totals_stream(observations(), lateness), folders, "tick_totals", trigger))
-    queries.append(_start(windowed_totals(observations(), lateness), folders, "window_totals", trigger))
-    return queries
+    landing = _start(decoded, folders, "landed", trigger)
+    alerts, ticks, weather = monitor_outputs(spark, folders, threshold, max_files)
+    return [
+        landing,
+        _start(alerts, folders, "alerts", trigger),
+        _start(ticks, folders, "tick_totals", trigger, sink="noop"),
+        _start(weather, folders, "weather_totals", trigger, sink="noop"),
+    ]
 
 
 def start_live_monitor_on_folder(

@@ -1,15 +1,17 @@
 """The live monitor as streaming jobs.
 
-The arrival-stamped feed is decoded once into a landed table. Three
-independent streaming outputs read that table, each with its own checkpoint:
+The arrival-stamped feed is decoded once into a landed table. Three independent
+streaming outputs read that table, each with its own checkpoint:
 
 - alerts: every reading above the congestion threshold, as a boxed message;
-- tick totals: per 5-second tick sums and counts, from which the running
-  average and its ``[STATS]`` line follow at every tick, silent ones included;
-- window totals: per weather condition over 30-second windows sliding by 5
-  seconds, rendered as ``[WEATHER]`` blocks.
-
-The result is one table ``(tick, output, message)``.
+- tick totals: sum and count per 5-second tick, from which the running average and
+  its ``[STATS]`` line follow at every tick, silent ones included;
+- weather totals: sum per tick and weather condition, from which the 30-second windows
+  sliding by 5 seconds and their ``[WEATHER]`` blocks follow.
+
+The totals live in the checkpoints and are never closed: a line counts in its own tick
+whenever it lands. The state holds one row per tick and condition. The result is one
+table ``(tick, output, message)``; its latest windows can still grow while lines land.
 """
 
 from __future__ import annotations
@@ -22,18 +24,16 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import monitor as mon
-from roadpulse.streaming.feed import (
-    DEFAULT_LATENESS,
-    TICK_TOTALS,
-    WINDOW_TOTALS,
-    with_clock,
-    close_feed,
-    land_feed,
-    run_watermarked,
-    tick_totals_stream,
-    windowed_totals,
+from roadpulse.streaming.feed import TICK_TOTALS, WEATHER_TOTALS, land_feed
+from roadpulse.streaming.runtime import (
+    StreamFolders,
+    read_landed_feed,
+    read_sink,
+    read_state,
+    read_table_stream,
+    run_available,
+    run_state,
 )
-from roadpulse.streaming.runtime import StreamFolders, read_landed_feed, read_sink, read_table_stream, run_available
 
 LANDED = StructType(
     [
@@ -56,48 +56,37 @@ MESSAGES = StructType(
 )
 
 
-def run_outputs(
-    spark: SparkSession,
-    folders: StreamFolders,
-    threshold: int = CONGESTION_THRESHOLD,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
-    drain: bool = True,
-    max_files: int | None = None,
-) -> None:
-    """Run the three monitor outputs over the landed table, one checkpoint each.
-
-    With ``drain`` and no rate limit, the feed is closed up front from the
-    landed table's latest arrival, so each windowed output needs one run.
-    """
-    landed = folders.sink("landed")
-    closed = drain and max_files is None
-    if closed:
-        close_feed(spark, folders, landed, lateness)
-
-    alerts = read_table_stream(spark, landed, LANDED, max_files).where(F.col("traffic_volume") > threshold)
-    alert_rows = alerts.select("tick", F.lit("alert").alias("output"), mon.alert_message().alias("message"))
-    run_available(alert_rows.writeStream.format("parquet").outputMode("append"), folders.checkpoint("alerts"), folders.sink("alerts"))
-
-    def ticks() -> DataFrame:
-        return tick_totals_stream(with_clock(spark, read_table_stream(spark, landed, LANDED, max_files), folders), lateness)
+def monitor_outputs(
+    spark: SparkSession, folders: StreamFolders, threshold: int = CONGESTION_THRESHOLD, max_files: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The streams of alerts, tick totals and weather totals over the landed table."""
+    landed = lambda: read_table_stream(spark, folders.sink("landed"), LANDED, max_files)
+    alerts = landed().where(F.col("traffic_volume") > threshold)
+    return (
+        alerts.select("tick", F.lit("alert").alias("output"), mon.alert_message().alias("message")),
+        mon.tick_totals(landed()),
+        mon.weather_tick_totals(landed()),
+    )
 
-    def windows() -> DataFrame:
-        return windowed_totals(with_clock(spark, read_table_stream(spark, landed, LANDED, max_files), folders), lateness)
 
-    run_watermarked(spark, ticks, folders, "tick_totals", lateness, drain, closed)
-    run_watermarked(spark, windows, folders, "window_totals", lateness, drain, closed)
+def run_outputs(
+    spark: SparkSession, folders: StreamFolders, threshold: int = CONGESTION_THRESHOLD, max_files: int | None = None
+) -> None:
+    """Bring the three outputs up to date with the landed table, one checkpoint each."""
+    alerts, ticks, weather = monitor_outputs(spark, folders, threshold, max_files)
+    run_available(alerts.writeStream.format("parquet").outputMode("append"), folders.checkpoint("alerts"), folders.sink("alerts"))
+    run_state(ticks, folders.checkpoint("tick_totals"))
+    run_state(weather, folders.checkpoint("weather_totals"))
 
 
 def monitor_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """``(tick, output, message)`` from the three output sinks."""
+    """``(tick, output, message)`` from the alerts sink and the committed totals."""
     alerts = read_sink(spark, folders.sink("alerts"), MESSAGES)
-    totals = read_sink(spark, folders.sink("tick_totals"), TICK_TOTALS)
+    totals = read_state(spark, folders.checkpoint("tick_totals"), TICK_TOTALS)
     stats = mon.running_average_from_totals(spark, totals).select(
         "tick", F.lit("stats").alias("output"), mon.stats_message().alias("message")
     )
-    windows = read_sink(spark, folders.sink("window_totals"), WINDOW_TOTALS).withColumn(
-        "tick", (F.unix_seconds(F.col("window_end")) / mon.TICK_SECONDS).cast("bigint") - 1
-    )
+    windows = mon.sliding_totals_from_ticks(read_state(spark, folders.checkpoint("weather_totals"), WEATHER_TOTALS))
     weather = mon.window_messages(windows, key="tick").select("tick", F.lit("weather").alias("output"), "message")
     return alerts.select("tick", "output", "message").unionByName(stats).unionByName(weather)
 
@@ -108,16 +97,19 @@ def live_monitor(
     folders: StreamFolders,
     max_files: int | None = None,
     threshold: int = CONGESTION_THRESHOLD,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
-    drain: bool = True,
 ) -> DataFrame:
-    """Land the feed once, run the three outputs and return their messages."""
+    """Land the feed once, run the three outputs and return their messages so far.
+
+    Run again with the same folders, it continues with what has landed since.
+    """
     land_feed(spark, read_landed_feed(spark, landing_dir, max_files), folders)
-    run_outputs(spark, folders, threshold, lateness, drain)
+    run_outputs(spark, folders, threshold, max_files)
     return monitor_result(spark, folders)
 
 
-def replay_stream(spark: SparkSession, feed_dir: str, replay_start: dt.datetime | None = None) -> DataFrame:
+def replay_stream(
+    spark: SparkSession, feed_dir: str, replay_start: dt.datetime | None = None, max_files: int | None = None
+) -> DataFrame:
     """A replayed feed folder (text lines ending in an arrival offset) as a stream.
 
     Each line's last field is its arrival in milliseconds after the start of
@@ -125,7 +117,10 @@ def replay_stream(spark: SparkSession, feed_dir: str, replay_start: dt.datetime
     ticks count from 0 at the start.
     """
     start_ms = 0 if replay_start is None else int(replay_start.timestamp() * 1000)
-    text = spark.readStream.option("lineSep", "\n").text(feed_dir)
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    text = reader.text(feed_dir)
     offset = F.substring_index(F.col("value"), ",", -1).cast("bigint")
     return text.select(
         F.timestamp_millis(offset + F.lit(start_ms)).alias("arrival_ts"),
@@ -138,9 +133,9 @@ def replay_monitor(
     feed_dir: str,
     folders: StreamFolders,
     threshold: int = CONGESTION_THRESHOLD,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Monitor a replayed history feed folder end to end and return its messages."""
-    land_feed(spark, replay_stream(spark, feed_dir), folders)
-    run_outputs(spark, folders, threshold, lateness, drain=True)
+    land_feed(spark, replay_stream(spark, feed_dir, max_files=max_files), folders)
+    run_outputs(spark, folders, threshold, max_files)
     return monitor_result(spark, folders)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import contextlib
-import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from roadpulse.sources.tables import FEED_LINES
 
+# Spark's conditions for a checkpoint without a committed batch.
+NO_STATE_YET = ("STDS_COMMITTED_BATCH_UNAVAILABLE",)
+
 
 def read_landed_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as an unbounded stream of ``feed_lines`` rows.
@@ -114,21 +116,31 @@ def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def max_event_time(query: StreamingQuery) -> dt.datetime | None:
-    """Latest event time the query saw in this run, from its progress reports."""
-    latest = None
-    for progress in query.recentProgress:
-        event_time = progress.get("eventTime") or {}
-        value = event_time.get("max")
-        if value:
-            seen = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-            latest = seen if latest is None or seen > latest else latest
-    return latest
+def run_state(totals: DataFrame, checkpoint: str) -> None:
+    """Bring an aggregate that lives in the checkpoint up to date with everything available.
+
+    The state itself is the result (see ``read_state``), so there is no sink that could
+    fall behind it when a run stops between two steps.
+    """
+    spark = totals.sparkSession
+    run_available(totals.writeStream.format("noop").outputMode("update"), checkpoint, None, spark, state_partitions(spark))
+
 
+def read_state(spark: SparkSession, checkpoint: str, schema: StructType) -> DataFrame:
+    """The keys and sums of a checkpointed aggregate, as of its last committed batch.
 
-def rows_processed(query: StreamingQuery) -> int:
-    """Input rows the query read in this run."""
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    ``schema`` names the grouping keys and then the aggregated values, in order. A
+    query that has not committed anything yet reads as an empty table.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except (AnalysisException, SparkRuntimeException) as problem:
+        if problem.getCondition() not in NO_STATE_YET:
+            raise
+        return spark.createDataFrame([], schema)
+    columns = [f"{part}.`{field}`" for part in ("key", "value") for field in state.schema[part].dataType.names]
+    values = [F.col(c).cast(field.dataType).alias(field.name) for c, field in zip(columns, schema, strict=True)]
+    return state.select(*values)
 
 
 @dataclass
@@ -142,6 +154,3 @@ class StreamFolders:
 
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.base, "checkpoints", name)
-
-    def clock(self) -> str:
-        return os.path.join(self.base, "clock")

@@ -26,8 +26,8 @@ def _rows(file_name, start_s, lines, step_s=2):
 
 # Landed feed files made up for the test, including a malformed volume and a comment.
 FILES = [
-    _rows("feed/a.txt", 0, ["t,Rain,8500", "t,Clear,4200", "", "t,Rain,x", "t,Clouds,6100"]),
-    _rows("feed/b.txt", 20, ["t,Snow,3800", "# note", "t,Fog,7200", "t,Rain,6000"]),
+    _rows("feed/a.txt", 0, ["t,Mist,7003", "t,Haze,15", "", "t,Rain,x", "t,Squall,6400"]),
+    _rows("feed/b.txt", 20, ["t,Sleet,222", "# note", "t,Smoke,6666", "t,Rain,6000"]),
     # Silence of a minute, then a burst.
     _rows("feed/c.txt", 90, ["t,Rain,100", "t,Rain,100", "t,Clear,6001"]),
 ]
@@ -78,11 +78,11 @@ def test_running_average_resumes_after_a_restart(spark, scratch):
     folders = StreamFolders(os.path.join(scratch, "job"))
     _land(spark, landing, FILES[0])
     first = streams.running_average_stream(spark, landing, folders).collect()
-    assert [(r["avg_volume"], r["records"]) for r in first] == [((8500 + 4200 + 6100) // 3, 3)]
+    assert [(r["avg_volume"], r["records"]) for r in first] == [((7003 + 15 + 6400) // 3, 3)]
     for rows in FILES[1:]:
         _land(spark, landing, rows)
     again = streams.running_average_stream(spark, landing, folders).collect()
-    volumes = [8500, 4200, 6100, 3800, 7200, 6000, 100, 100, 6001]
+    volumes = [7003, 15, 6400, 222, 6666, 6000, 100, 100, 6001]
     assert [(r["avg_volume"], r["records"]) for r in again] == [(sum(volumes) // len(volumes), len(volumes))]
     # Running again with nothing new keeps the figures.
     same = streams.running_average_stream(spark, landing, folders).collect()
@@ -95,7 +95,7 @@ def test_running_average_resumes_after_a_restart(spark, scratch):
 def test_alerts_and_quarantine_streams(spark, scratch):
     landing, folders = _setup(spark, scratch)
     alerts = streams.congestion_alerts_stream(spark, landing, folders, max_files=2)
-    assert sorted(r["traffic_volume"] for r in alerts.collect()) == [6001, 6100, 7200, 8500]
+    assert sorted(r["traffic_volume"] for r in alerts.collect()) == [6001, 6400, 6666, 7003]
     clean, quarantine = streams.feed_quarantine_stream(spark, landing, folders, max_files=2)
     assert [r["line"] for r in quarantine.collect()] == ["t,Rain,x"]
     assert clean.count() == 11
@@ -123,37 +123,71 @@ def test_landing_is_exactly_once_across_runs(spark, scratch):
     assert landed.where(F.col("tick").isNull()).count() == 0
 
 
-def test_live_monitor_drains_windows_through_a_silence(spark, scratch):
+def test_a_backlog_appears_in_all_outputs_of_the_running_monitor(spark, scratch):
     import time
 
     from roadpulse.streaming.live import start_live_monitor_on_folder
 
     landing = os.path.join(scratch, "landing")
     folders = StreamFolders(os.path.join(scratch, "live"))
+    # Readings made up for the test: current ones first, then some from an hour before.
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    _land(spark, landing, [("f", 1, "g", now, "t,Rain,8500"), ("f", 2, "g", now + dt.timedelta(seconds=1), "t,Clear,4200")])
-    queries = start_live_monitor_on_folder(
-        spark, landing, folders, trigger="1 second", lateness=dt.timedelta(seconds=2)
-    )
+    _land(spark, landing, [("f", 1, "g", now, "t,Mist,7003"), ("f", 2, "g", now + dt.timedelta(seconds=1), "t,Haze,15")])
+    queries = start_live_monitor_on_folder(spark, landing, folders, trigger="1 second")
+    old = now - dt.timedelta(hours=1)
     try:
+        time.sleep(8)
+        _land(spark, landing, [("e", 1, "g", old, "t,Squall,6400")])
         deadline = time.time() + 90
-        windows = 0
         while time.time() < deadline:
-            time.sleep(3)
-            try:
-                windows = spark.read.parquet(folders.sink("window_totals")).select("window_end").distinct().count()
-            except Exception:
-                windows = 0
-            if windows >= 7:
+            time.sleep(2)
+            last = monitor.monitor_result(spark, folders).where("output = 'stats'").orderBy(F.desc("tick")).first()
+            if last and "3 records" in last["message"]:
                 break
     finally:
         for query in queries:
             query.stop()
-    # Two arrivals at most a second apart touch six or seven windows, all closed
-    # by the heartbeat while no line arrives.
-    assert windows in (6, 7)
     result = monitor.monitor_result(spark, folders)
-    assert result.where(F.col("output") == "alert").count() == 1
+    assert result.where("output = 'alert'").count() == 2
+    first = result.where("output = 'weather'").orderBy("tick").first()
+    assert first["tick"] == int(old.replace(tzinfo=dt.timezone.utc).timestamp()) // 5
+    assert "Squall               -> 6400" in first["message"]
+
+
+def test_running_the_monitor_again_continues_its_figures(spark, scratch):
+    landing, folders = os.path.join(scratch, "landing"), StreamFolders(os.path.join(scratch, "job"))
+    # Readings made up for the test.
+    _land(spark, landing, _rows("a", 0, ["t,Mist,10", "t,Mist,10"]))
+    monitor.live_monitor(spark, landing, folders)
+    _land(spark, landing, _rows("b", 20, ["t,Mist,7000", "t,Mist,0"]))
+    got = monitor.live_monitor(spark, landing, folders)
+    last = got.where("output = 'stats'").orderBy(F.desc("tick")).first()["message"]
+    assert "1755 vehicles/hour  (total processed: 4 records)" in last
+    totals = got.where("output = 'weather'").select(F.regexp_extract("message", r"-> (\d+) vehicles", 1).cast("int").alias("n"))
+    assert totals.agg(F.sum("n")).first()[0] == 6 * 7020
+
+
+def test_files_far_out_of_order_count_in_their_windows(spark, scratch):
+    landing, folders = os.path.join(scratch, "landing"), StreamFolders(f"file://{scratch}/job")
+    for name, start in (("d", 7200), ("c", 4800), ("b", 3600), ("a", 0)):
+        _land(spark, landing, _rows(name, start, ["t,Mist,10"]))
+    for _ in range(2):
+        got = streams.sliding_weather_totals_stream(spark, landing, folders, max_files=1)
+        assert got.agg(F.sum("total_volume")).first()[0] == 6 * 40
+
+
+def test_running_average_survives_a_stop_after_the_last_commit(spark, scratch):
+    from roadpulse.streaming.runtime import run_state
+
+    landing, folders = os.path.join(scratch, "landing"), StreamFolders(os.path.join(scratch, "job"))
+    _land(spark, landing, _rows("a", 0, ["t,Mist,10"]))
+    streams.running_average_stream(spark, landing, folders)
+    _land(spark, landing, _rows("b", 9, ["t,Mist,30"]))
+    # The job commits its batch and stops before anybody reads the figures.
+    decoded = fd.decode_feed(streams.read_landed_feed(spark, landing))
+    totals = decoded.agg(F.sum("traffic_volume").alias("volume_sum"), F.count("traffic_volume").alias("records"))
+    run_state(totals, folders.checkpoint("running_average"))
+    assert [tuple(r) for r in streams.running_average_stream(spark, landing, folders).collect()] == [(20, 2)]
 
 
 def test_text_feed_folder_lands_with_arrival_stamps(spark, scratch):
@@ -163,11 +197,11 @@ def test_text_feed_folder_lands_with_arrival_stamps(spark, scratch):
     os.makedirs(folder)
     # Feed lines made up for the test, one blank and one with a bad volume.
     with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
-        fh.write("t,Rain,8500\n\nt,Fog,x\nt,Clear,4200\r\n")
+        fh.write("t,Mist,7003\n\nt,Fog,x\nt,Haze,15\r\n")
     folders = StreamFolders(os.path.join(scratch, "job"))
     landed = streams.land_feed(spark, read_text_feed(spark, folder), folders)
     rows = sorted((r["weather_main"], r["traffic_volume"]) for r in landed.collect())
-    assert rows == [("Clear", 4200), ("Rain", 8500)]
+    assert rows == [("Haze", 15), ("Mist", 7003)]
     assert landed.where(F.col("arrival_ts").isNull() | F.col("tick").isNull()).count() == 0
 
 
@@ -176,8 +210,8 @@ def test_console_lines_forwarded_to_a_feed_folder_feed_the_streaming_monitor(spa
 
     # Console entries made up for the test: valid, padded, a note and a mistake.
     rows = [
-        (1, 1, T0, "t,Rain,8500"),
-        (1, 2, T0 + dt.timedelta(seconds=3), "  t,Clear,4200 "),
+        (1, 1, T0, "t,Mist,7003"),
+        (1, 2, T0 + dt.timedelta(seconds=3), "  t,Haze,15 "),
         (1, 3, T0 + dt.timedelta(seconds=4), "# note"),
         (2, 1, T0 + dt.timedelta(seconds=41), "t,Fog,x"),
         (2, 2, T0 + dt.timedelta(seconds=47), "t,Fog,7000"),
@@ -197,12 +231,12 @@ def test_alerts_stream_neither_loses_nor_repeats_across_runs(spark, scratch):
     folders = StreamFolders(os.path.join(scratch, "job"))
     _land(spark, landing, FILES[0])
     first = sorted(r["traffic_volume"] for r in streams.congestion_alerts_stream(spark, landing, folders).collect())
-    assert first == [6100, 8500]
+    assert first == [6400, 7003]
     streams.congestion_alerts_stream(spark, landing, folders)
     for rows in FILES[1:] + [LATE]:
         _land(spark, landing, rows)
     again = sorted(r["traffic_volume"] for r in streams.congestion_alerts_stream(spark, landing, folders).collect())
-    assert again == [6001, 6100, 7200, 8500]
+    assert again == [6001, 6400, 6666, 7003]
 
 
 def test_live_monitor_resumes_from_its_checkpoints(spark, scratch):
@@ -210,7 +244,7 @@ def test_live_monitor_resumes_from_its_checkpoints(spark, scratch):
     folders = StreamFolders(os.path.join(scratch, "job"))
     for rows in FILES[:2]:
         _land(spark, landing, rows)
-    monitor.live_monitor(spark, landing, folders, drain=False)
+    monitor.live_monitor(spark, landing, folders)
     for rows in FILES[2:] + [LATE]:
         _land(spark, landing, rows)
     got = monitor.live_monitor(spark, landing, folders)
