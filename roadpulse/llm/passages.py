@@ -20,7 +20,8 @@ from roadpulse.llm.common import stored
 from roadpulse.llm.hashing import mixed
 
 SHORT = 16  # bytes of the short strings whose hashes are keys
-BUCKET_BYTES = 16 << 20  # text whose keys one task compares
+BUCKET_BYTES = 16 << 20  # text whose keys are compared together
+SORTED_BYTES = 2 << 20  # text whose repeated strings are sorted together
 
 
 def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,14 +217,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     known = texts.where("doc_id is not null")
     # Texts equal to an earlier one go whole, and have nothing that the earlier one lacks.
     digests = stored(known.select("doc_id", F.unhex(F.sha2("data", 256)).alias("digest"), F.length("data").alias("size")), "text-digests")
-    buckets = 1 + int((digests.agg(F.sum("size")).first()[0] or 0) / BUCKET_BYTES)
+    total = digests.agg(F.sum("size")).first()[0] or 0
     earliest = digests.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
     copies = digests.join(earliest, "digest").where("doc_id > earliest").select("doc_id", "size").distinct()
     copies = stored(copies, "text-copies")
 
-    keys = repeated_keys(known, length, buckets).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    keys = repeated_keys(known, length, 1 + total // BUCKET_BYTES).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     wanted = stored(keys.join(copies, "doc_id", "left_anti"), "repeated-keys")
-    spans = removed_spans(known.join(wanted, "doc_id").select("doc_id", "data", "keys"), length, buckets)
+    spans = removed_spans(known.join(wanted, "doc_id").select("doc_id", "data", "keys"), length, 1 + total // SORTED_BYTES)
     whole = copies.where(F.col("size") >= length).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
     spans = spans.union(whole).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
 
