@@ -21,6 +21,7 @@ from roadpulse.llm.hashing import mixed
 
 SHORT = 16  # bytes of the short strings whose hashes are keys
 BUCKET_BYTES = 16 << 20  # text whose keys are compared together
+SHIPPED_ROWS = 2_000  # documents whose repeated strings are held at once
 SORTED_BYTES = 2 << 20  # text whose repeated strings are sorted together
 
 
@@ -141,7 +142,7 @@ def removed_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SHIPPED_ROWS) for b in batches for i in range(0, len(b), SHIPPED_ROWS)):
             found: dict[bytes, list[tuple[int, int]]] = {}
             for doc, text, keys in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 raw = text.as_py()
