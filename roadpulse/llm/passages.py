@@ -21,8 +21,8 @@ from roadpulse.llm.hashing import mixed
 
 SHORT = 16  # bytes of the short strings whose hashes are keys
 BUCKET_BYTES = 16 << 20  # text whose keys are compared together
-SHIPPED_ROWS = 2_000  # documents whose repeated strings are held at once
-SORTED_BYTES = 2 << 20  # text whose repeated strings are sorted together
+SHIPPED_ROWS = 500  # documents whose repeated strings are held at once
+SORTED_BYTES = 1 << 19  # text whose repeated strings are sorted together
 
 
 def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,6 +174,7 @@ def removed_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             if known:
                 docs, first, end = np.array(known, dtype=np.int64).T
                 rows.append((-1 - int(docs.min()), docs.tobytes(), first.tobytes(), (end - first).tobytes(), b""))
+            found.clear()
             types = [pa.int64()] + [pa.binary()] * 4
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
@@ -194,6 +195,8 @@ def removed_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         apart = (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0)
         first, last = gone[np.append(True, apart)[: len(gone)]], gone[np.append(apart, True)[: len(gone)]]
         begin = starts[owner[first]]
+        # Workers are used again by later tasks; what this one no longer needs goes back.
+        pa.default_memory_pool().release_unused()
         return pa.table(
             {"doc_id": docs[owner[first]], "start": begin + inside[first], "end": begin + inside[last] + length}
         )
