@@ -41,8 +41,9 @@ def test_sample_folder_exists():
     assert os.path.isdir(sample_folder("sf0.001"))
 
 
-def test_small_inputs_are_spread_before_parsing(spark):
-    plan = _plan(history.hour_volume_pairs(spark, sample_folder("sf0.001")))
-    exchange = plan.index("Exchange hashpartitioning(line")
-    assert plan.index("Generate inline") < exchange
-    assert "StartsWith(line" in plan[exchange:]
+def test_parsers_filter_in_the_scan_and_never_shuffle(spark):
+    folder = sample_folder("sf0.001")
+    for job in (history.hour_volume_pairs, history.weather_volume_pairs, history.history_observations):
+        assert "Exchange" not in _plan(job(spark, folder))
+    plan = _plan(history.hour_volume_pairs(spark, folder))
+    assert "StartsWith(line" in plan[plan.index("Generate inline") :]
