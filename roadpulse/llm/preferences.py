@@ -7,12 +7,17 @@ assistant's turns there are to be learnt from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEMPLATE = "<|im_start|>{role}\n{text}<|im_end|>\n"
 
 
+def turn_order() -> Column:
+    """What the turns of a conversation are ordered by: their number, those without one last."""
+    return F.struct(F.col("turn").isNull().alias("unnumbered"), F.col("turn").alias("turn"))
+
+
 def format_preferences(chosen: DataFrame, rejected: DataFrame, template: str = TEMPLATE) -> DataFrame:
     """Render pairs of conversations, given as rows (``pair_id``, ``turn``, ``role``, ``text``).
 
@@ -21,31 +26,32 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: str = T
     the prompt and one part are one training text.
 
     A pair without differences is all prompt; one that lacks a side has no prompt. Null
-    roles and texts are rendered as empty. Of several rows with one turn number the
-    smallest role and text count; rows with a null ``pair_id`` or ``turn`` are left out.
-    Conversations are never gathered, so they may be of any length.
+    roles and texts are rendered as empty. Rows with a null ``turn`` come after all others.
+    Rows that share a turn are all rendered and read in the order of ``rendered``; if one
+    of them differs between the sides, none of that turn is prompt. Equal rows of a turn
+    count once, and rows with a null ``pair_id`` are left out. Conversations are never
+    gathered, so they may be of any length.
     """
     told = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     side = lambda df, name: df.select("pair_id", "turn", F.lit(name).alias("side"), told.alias("told"))
-    one = lambda name: F.min(F.when(F.col("side") == name, F.col("told"))).alias(name)
+    held = lambda name: F.max(F.col("side") == name).alias(name)
     turns = (
         side(chosen, "chosen")
         .union(side(rejected, "rejected"))
-        .where("pair_id is not null and turn is not null")
-        .groupBy("pair_id", "turn")
-        .agg(one("chosen"), one("rejected"))
+        .where("pair_id is not null")
+        .groupBy("pair_id", "turn", "told")
+        .agg(held("chosen"), held("rejected"))
     )
-    splits = turns.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy("pair_id").agg(F.min("turn").alias("split"))
-    shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
-    part = lambda name, told: F.struct(F.lit(name).alias("part"), F.col(told).alias("told"))
-    parts = F.when(shared, F.array(part("prompt", "chosen"))).otherwise(
-        F.array(part("chosen", "chosen"), part("rejected", "rejected"))
+    splits = turns.where("chosen != rejected").groupBy("pair_id").agg(F.min(turn_order()).alias("split"))
+    shared = F.col("split").isNull() | (turn_order() < F.col("split"))
+    parts = F.when(shared, F.array(F.lit("prompt"))).otherwise(
+        F.array(F.when(F.col("chosen"), "chosen"), F.when(F.col("rejected"), "rejected"))
     )
     before, between, after = template.replace("{text}", "{role}").split("{role}")
     return (
         turns.join(splits, "pair_id", "left")
-        .select("pair_id", "turn", F.inline(parts))
-        .where("told is not null")
+        .select("pair_id", "turn", "told", F.explode(parts).alias("part"))
+        .where("part is not null")
         .select(
             "pair_id",
             "part",
