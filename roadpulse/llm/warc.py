@@ -81,7 +81,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
 def _follow(candidates: pd.DataFrame) -> pd.DataFrame:
     """Mark which candidates of one file are records, and give each piece its record."""
-    candidates = candidates.sort_values("piece", ignore_index=True)
+    # What stands before the first magic of a file is no candidate.
+    candidates = candidates.sort_values("piece")[1:].reset_index(drop=True)
+    if candidates.empty:
+        return pd.DataFrame({"piece": [], "record": [], "whole": []})
     ends = np.cumsum(candidates["size"].to_numpy() + len(MAGIC))
     starts = np.concatenate([[0], ends[:-1]])
     # The successor of a candidate, as its place in the file; the last place is "none".
@@ -115,10 +118,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("piece"))
         .withColumn("header", F.substring_index("value", BREAK, 1))
     )
-    # What stands before the first magic of a file is empty.
     content = F.regexp_extract("header", r"(?im)^Content-Length:\s*(\d+)", 1).try_cast("long")
     extent = F.octet_length("header") + 2 * len(BREAK) + len(MAGIC) + content
-    candidates = pieces.where(F.octet_length("value") > 0).select(
+    candidates = pieces.select(
         "file", "piece", F.octet_length("value").cast("long").alias("size"), extent.alias("extent")
     )
     chains = candidates.groupBy("file").applyInPandas(_follow, "piece long, record long, whole boolean")
