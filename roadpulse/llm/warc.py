@@ -142,14 +142,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         records.withColumn("header", header)
         .withColumn("length", content.cast("int"))
         .withColumn("block", block)
-        .withColumn("body", F.locate(BREAK, F.substring("value", F.octet_length("header") + len(BREAK) + 1, F.lit(4096))))
+        # Length of the HTTP header in bytes; a block without one is all payload.
+        .withColumn("http", F.octet_length(F.substring_index(F.col("block").cast("string"), BREAK, 1)))
         .select(
             field("WARC-Record-ID", "<urn:page:(.*)>").alias("record_id"),
             field("WARC-Type", r"(\S*)").alias("type"),
             field("WARC-Refers-To", "<urn:page:(.*)>").alias("refers_to"),
             field("WARC-Payload-Digest", r"sha1:(\S*)").alias("digest"),
-            F.when(F.col("body") == 0, F.col("block"))
-            .otherwise(F.substring("block", F.col("body") + len(BREAK), F.col("length")))
+            F.when(F.col("http") == F.octet_length("block"), F.col("block"))
+            .otherwise(F.substring("block", F.col("http") + len(BREAK) + 1, F.col("length")))
             .alias("payload"),
         )
     )
