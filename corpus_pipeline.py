@@ -26,8 +26,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; all if no label is there to learn from."""
     model = train_toxicity(docs, read_corpus_table(spark, folder, "labels").where(~held_out()))
+    if not model:
+        return docs
     return docs.where(toxicity_score(model, docs["text"]) < 0.5)
 
 
