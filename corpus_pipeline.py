@@ -1,8 +1,8 @@
 """Prepare a document table for language-model training, stage by stage.
 
 ``STAGES`` lists the stages in order. Each takes the session, the documents that the
-stage before kept, and the folder of the stored tables. Documents are told apart by
-``doc_id``; rows without one are never dropped as duplicates.
+stage before kept, and the folder of the stored tables. Near duplicates are told
+apart by ``doc_id``; rows without one are never dropped as such.
 """
 
 from __future__ import annotations
@@ -34,8 +34,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each distinct text."""
-    return _without(docs, exact_groups(docs).where("doc_id != keep_id"))
+    """One row of each distinct text, also where a ``doc_id`` is null or repeated."""
+    # Written first, as rows that are computed again may get other numbers.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+    copies = exact_groups(rows.select("row", "doc.doc_id", "doc.text"), row="row").where("not kept")
+    return rows.join(copies.select("row"), "row", "left_anti").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

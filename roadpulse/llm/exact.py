@@ -61,17 +61,18 @@ def _recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def exact_groups(docs: DataFrame) -> DataFrame:
+def exact_groups(docs: DataFrame, row: str | None = None) -> DataFrame:
     """Group rows of ``docs`` with identical text and choose the one to keep.
 
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the largest
-    ``doc_id`` of the group), ``group_size``, ``kept``, ``text_sha256``. Null text
-    counts as empty. If the kept ``doc_id`` itself is repeated in its group, one of
-    its rows is kept. A null ``doc_id`` is kept only if its group has no other.
-    Other columns are not read; an empty table gives no rows.
+    ``doc_id`` of the group), ``group_size``, ``kept``, ``text_sha256`` and ``row``, a
+    number that tells rows apart: the column of ``docs`` that the argument names, or one
+    made here. Null text counts as empty. If the kept ``doc_id`` itself is repeated in its
+    group, one of its rows is kept. A null ``doc_id`` is kept only if its group has no
+    other. Other columns are not read; an empty table gives no rows.
     """
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
         F.col("doc_id").cast("long"),
         text_or_empty().alias("text"),
     )
