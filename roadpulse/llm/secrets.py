@@ -158,19 +158,32 @@ def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule,
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def scan_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Scan ``docs`` with an empty ledger; see ``findings_by_document``."""
-    return findings_by_document(docs, stored(scan_new_contents(docs, None, rules), "secret-ledger"), rules)
+def updated_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES, path: str | None = None) -> DataFrame:
+    """A ledger that covers all contents of ``docs``.
+
+    What the ledger stored at ``path`` lacks is scanned and appended to it; it is made
+    if missing. Without a path, everything is scanned into a new one.
+    """
+    if path is None:
+        return stored(scan_new_contents(docs, None, rules), "secret-ledger")
+    spark, schema = docs.sparkSession, scan_new_contents(docs, None, rules).schema
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    scan_new_contents(docs, spark.read.schema(schema).parquet(path), rules).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def scan_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: str | None = None) -> DataFrame:
+    """Scan ``docs`` with the ledger stored at ``ledger``, or an empty one; see ``findings_by_document``."""
+    return findings_by_document(docs, updated_ledger(docs, rules, ledger), rules)
 
 
-def redact_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def redact_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: str | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[secret]``.
 
     Overlapping secrets become one. Other rows and columns stay as they are, null
-    texts included.
+    texts included. ``ledger`` is as for ``scan_documents``.
     """
-    ledger = stored(scan_new_contents(docs, None, rules), "secret-ledger")
-    found = spans_by_content(ledger, rules).toDF("found_blob", "found_spans")
+    found = spans_by_content(updated_ledger(docs, rules, ledger), rules).toDF("found_blob", "found_spans")
     text = docs["text"]
     clean = F.when(found["found_spans"].isNotNull(), _redacted(text, found["found_spans"])).otherwise(text)
     joined = docs.join(found, F.unhex(F.sha2(text, 256)) == found["found_blob"], "left")
