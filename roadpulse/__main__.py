@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--trigger", default="5 seconds")
     args = parser.parse_args(argv)
 
+    from roadpulse.operators import feed as fd
     from roadpulse.plans import history as hist_jobs
     from roadpulse.plans import replay
     from roadpulse.sources.text_files import scan_text_lines
@@ -69,10 +70,14 @@ def main(argv: list[str] | None = None) -> int:
         result = replay.write_backfill(replay.backfill_records(lines), args.feed)
         print(f"records sent: {result.records}")
     elif args.command == "monitor" and args.live:
-        from roadpulse.streaming.live import start_live_monitor_on_folder
+        from roadpulse.streaming.live import sent_messages, start_live_monitor_on_folder
 
-        start_live_monitor_on_folder(spark, args.landing, StreamFolders(args.work), trigger=args.trigger)
-        spark.streams.awaitAnyTermination()
+        folders, last = StreamFolders(args.work), dt.datetime.now(dt.timezone.utc)
+        start_live_monitor_on_folder(spark, args.landing, folders, trigger=args.trigger)
+        while not spark.streams.awaitAnyTermination(fd.TICK_SECONDS):
+            for row in sent_messages(spark, folders, since=last).orderBy("sent_at", "tick", "output").toLocalIterator():
+                print(row["message"], flush=True)
+                last = row["sent_at"].astimezone(dt.timezone.utc)
     elif args.command == "monitor":
         folders = StreamFolders(args.work)
         messages = monitor.live_monitor(spark, args.landing, folders, args.max_files)

@@ -1,17 +1,17 @@
 """The live monitor as streaming jobs.
 
 The arrival-stamped feed is decoded once into a landed table. Three independent
-streaming outputs read that table, each with its own checkpoint:
+streaming outputs read that table, each with its own checkpoint and sink:
 
 - alerts: every reading above the congestion threshold, as a boxed message;
 - tick totals: sum and count per 5-second tick, from which the running average and
   its ``[STATS]`` line follow at every tick, silent ones included;
-- weather totals: sum per tick and weather condition, from which the 30-second windows
-  sliding by 5 seconds and their ``[WEATHER]`` blocks follow.
+- weather totals: sum per 30-second window, sliding by 5 seconds, and weather
+  condition, from which the ``[WEATHER]`` blocks follow.
 
-The totals live in the checkpoints and are never closed: a line counts in its own tick
-whenever it lands. The state holds one row per tick and condition. The result is one
-table ``(tick, output, message)``; its latest windows can still grow while lines land.
+Totals are written when their tick or window has ended and leave the state then. The
+result is one table ``(tick, output, message)`` of everything so far; its latest
+windows can still grow while lines land.
 """
 
 from __future__ import annotations
@@ -24,15 +24,15 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from roadpulse.functions.text import CONGESTION_THRESHOLD
 from roadpulse.operators import monitor as mon
-from roadpulse.streaming.feed import TICK_TOTALS, WEATHER_TOTALS, land_feed
+from roadpulse.operators.feed import TICK_SECONDS, tick_of
+from roadpulse.streaming.closing import LATENESS, read_totals, run_closing, windowed
+from roadpulse.streaming.feed import ALL_TIME_TOTALS, WEATHER_TOTALS, land_feed, weather_windows
 from roadpulse.streaming.runtime import (
     StreamFolders,
     read_landed_feed,
     read_sink,
-    read_state,
     read_table_stream,
     run_available,
-    run_state,
 )
 
 LANDED = StructType(
@@ -56,37 +56,47 @@ MESSAGES = StructType(
 )
 
 
-def monitor_outputs(
-    spark: SparkSession, folders: StreamFolders, threshold: int = CONGESTION_THRESHOLD, max_files: int | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The streams of alerts, tick totals and weather totals over the landed table."""
-    landed = lambda: read_table_stream(spark, folders.sink("landed"), LANDED, max_files)
-    alerts = landed().where(F.col("traffic_volume") > threshold)
-    return (
-        alerts.select("tick", F.lit("alert").alias("output"), mon.alert_message().alias("message")),
-        mon.tick_totals(landed()),
-        mon.weather_tick_totals(landed()),
-    )
+def landed_stream(spark: SparkSession, folders: StreamFolders, max_files: int | None = None) -> DataFrame:
+    """The landed table as a stream."""
+    return read_table_stream(spark, folders.sink("landed"), LANDED, max_files)
+
+
+def alert_messages(observations: DataFrame, threshold: int) -> DataFrame:
+    """A message for every reading above ``threshold``."""
+    alerts = observations.where(F.col("traffic_volume") > threshold)
+    return alerts.select("tick", F.lit("alert").alias("output"), mon.alert_message().alias("message"))
+
+
+def tick_windows(observations: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Volume and number of the observations of each tick."""
+    totals = [F.sum("traffic_volume").alias("volume_sum"), F.count("traffic_volume").alias("records")]
+    return windowed(observations, [], totals, f"{TICK_SECONDS} seconds", lateness=lateness)
 
 
 def run_outputs(
-    spark: SparkSession, folders: StreamFolders, threshold: int = CONGESTION_THRESHOLD, max_files: int | None = None
+    spark: SparkSession,
+    folders: StreamFolders,
+    threshold: int = CONGESTION_THRESHOLD,
+    max_files: int | None = None,
+    lateness: str = LATENESS,
 ) -> None:
     """Bring the three outputs up to date with the landed table, one checkpoint each."""
-    alerts, ticks, weather = monitor_outputs(spark, folders, threshold, max_files)
+    alerts = alert_messages(landed_stream(spark, folders, max_files), threshold)
     run_available(alerts.writeStream.format("parquet").outputMode("append"), folders.checkpoint("alerts"), folders.sink("alerts"))
-    run_state(ticks, folders.checkpoint("tick_totals"))
-    run_state(weather, folders.checkpoint("weather_totals"))
+    run_closing(tick_windows(landed_stream(spark, folders, max_files), lateness), folders, "tick_totals")
+    run_closing(weather_windows(landed_stream(spark, folders, max_files), lateness), folders, "weather_totals")
 
 
 def monitor_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """``(tick, output, message)`` from the alerts sink and the committed totals."""
+    """``(tick, output, message)`` from what the three outputs have written and still hold."""
+    # A window is reported at its last tick.
+    tick = tick_of(F.col("window.end")) - 1
     alerts = read_sink(spark, folders.sink("alerts"), MESSAGES)
-    totals = read_state(spark, folders.checkpoint("tick_totals"), TICK_TOTALS)
+    totals = read_totals(spark, folders, "tick_totals", ALL_TIME_TOTALS).withColumn("tick", tick)
     stats = mon.running_average_from_totals(spark, totals).select(
         "tick", F.lit("stats").alias("output"), mon.stats_message().alias("message")
     )
-    windows = mon.sliding_totals_from_ticks(read_state(spark, folders.checkpoint("weather_totals"), WEATHER_TOTALS))
+    windows = read_totals(spark, folders, "weather_totals", WEATHER_TOTALS).withColumn("tick", tick)
     weather = mon.window_messages(windows, key="tick").select("tick", F.lit("weather").alias("output"), "message")
     return alerts.select("tick", "output", "message").unionByName(stats).unionByName(weather)
 

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from roadpulse.sources.tables import FEED_LINES
 
@@ -104,16 +104,20 @@ def run_available(
     return query
 
 
-def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, schema: StructType, written_at: str | None = None) -> DataFrame:
     """A file sink's committed rows, read with the stream's own schema.
 
     A job that has not yet processed any file leaves no data file (or no folder
-    at all); that reads as an empty table rather than an error.
+    at all); that reads as an empty table rather than an error. ``written_at`` names a
+    column for the time at which a row was written.
     """
+    times = [StructField(written_at, TimestampType())] if written_at else []
     try:
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+        time = F.col("_metadata.file_modification_time")
+        return rows.select(*[time.alias(field.name) for field in times], *schema.names)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], StructType(times + list(schema)))
 
 
 def run_state(totals: DataFrame, checkpoint: str) -> None:

@@ -177,19 +177,74 @@ def test_files_far_out_of_order_count_in_their_windows(spark, scratch):
 
 
 def test_running_average_survives_a_stop_after_the_last_commit(spark, scratch):
-    from roadpulse.streaming.runtime import run_state
-
     landing, folders = os.path.join(scratch, "landing"), StreamFolders(os.path.join(scratch, "job"))
     _land(spark, landing, _rows("a", 0, ["t,Mist,10"]))
     streams.running_average_stream(spark, landing, folders)
     _land(spark, landing, _rows("b", 9, ["t,Mist,30"]))
     # The job commits its batch and stops before anybody reads the figures.
-    decoded = fd.decode_feed(streams.read_landed_feed(spark, landing))
-    totals = decoded.agg(F.sum("traffic_volume").alias("volume_sum"), F.count("traffic_volume").alias("records"))
-    run_state(totals, folders.checkpoint("running_average"))
+    streams.run_running_average(spark, landing, folders)
     assert [tuple(r) for r in streams.running_average_stream(spark, landing, folders).collect()] == [(20, 2)]
 
 
+def test_each_window_is_written_once_when_it_has_ended(spark, scratch):
+    from roadpulse.streaming.closing import read_closed
+
+    landing, folders = os.path.join(scratch, "landing"), StreamFolders(os.path.join(scratch, "job"))
+    # Readings made up for the test. The second file holds a line that arrived 50 seconds before the first one's last.
+    files = [_rows("a", 0, ["t,Mist,10", "t,Mist,20"], step_s=60), _rows("b", 10, ["t,Mist,5"]), _rows("c", 200, ["t,Haze,7"])]
+    ends_written = []
+    for rows in files:
+        _land(spark, landing, rows)
+        streams.sliding_weather_totals_stream(spark, landing, folders, lateness="1 minute")
+        closed = read_closed(spark, folders, "weather_totals", streams.WEATHER_TOTALS)
+        ends_written.append(closed.select(F.unix_seconds("window.end").alias("end"), "total_volume").collect())
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert ends_written[0] == ends_written[1] == []
+    written = {row["end"] - start: row["total_volume"] for row in ends_written[2]}
+    assert len(ends_written[2]) == len(written) == 6 + 2 + 6
+    assert written == {5: 10, 10: 10, 15: 15, 20: 15, 25: 15, 30: 15, 35: 5, 40: 5} | {e: 20 for e in range(65, 95, 5)}
+    # Another run with nothing new writes nothing again, and the open windows complete the result.
+    result = streams.sliding_weather_totals_stream(spark, landing, folders, lateness="1 minute")
+    assert read_closed(spark, folders, "weather_totals", streams.WEATHER_TOTALS).count() == len(written)
+    assert result.agg(F.sum("total_volume")).first()[0] == 6 * 42
+
+
+def test_figures_are_written_after_every_micro_batch(spark, scratch):
+    landing, folders = _setup(spark, scratch)
+    figures = streams.run_running_average(spark, landing, folders, max_files=1)
+    assert figures.count() == 4
+    records = sorted(r["records"] for r in figures.collect())
+    assert records[-1] == 11 and len(set(records)) == 4
+
+
+def test_messages_go_on_while_the_feed_is_silent(spark, scratch):
+    import time
+
+    from roadpulse.streaming.live import sent_messages, start_live_monitor_on_folder
+
+    landing, folders = os.path.join(scratch, "landing"), StreamFolders(os.path.join(scratch, "live"))
+    # Readings made up for the test, all of which arrive at once.
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    _land(spark, landing, [("f", 1, "g", now, "t,Mist,7003"), ("f", 2, "g", now, "t,Haze,15")])
+    queries = start_live_monitor_on_folder(spark, landing, folders, trigger="5 seconds")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and sent_messages(spark, folders).where("output = 'weather'").count() < 6:
+            time.sleep(3)
+    finally:
+        for query in queries:
+            query.stop()
+    sent = sent_messages(spark, folders)
+    arrived = int(now.replace(tzinfo=dt.timezone.utc).timestamp()) // 5
+    weather = {r["tick"]: r["message"] for r in sent.where("output = 'weather'").collect()}
+    assert sorted(weather) == list(range(arrived, arrived + 6))
+    assert all("Haze                 -> 15" in m and "Mist                 -> 7003" in m for m in weather.values())
+    stats = sent.where("output = 'stats'").collect()
+    assert len(stats) >= 5 and len({r["tick"] for r in stats}) >= 5
+    assert all("3509 vehicles/hour  (total processed: 2 records)" in r["message"] for r in stats)
+    assert sent.where("output = 'alert'").count() == 1
+
+
 def test_text_feed_folder_lands_with_arrival_stamps(spark, scratch):
     from roadpulse.streaming.runtime import read_text_feed
 
