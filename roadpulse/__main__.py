@@ -1,15 +1,17 @@
 """Command line: run the history jobs and the feed monitor on folders of files.
 
-    python -m roadpulse hourly-report  HISTORY OUTPUT
-    python -m roadpulse weather-report HISTORY OUTPUT
-    python -m roadpulse profiles       HISTORY HOURLY_OUTPUT WEATHER_OUTPUT
+    python -m roadpulse hourly-report  HISTORY OUTPUT [--overwrite]
+    python -m roadpulse weather-report HISTORY OUTPUT [--overwrite]
+    python -m roadpulse profiles       HISTORY HOURLY_OUTPUT WEATHER_OUTPUT [--overwrite]
     python -m roadpulse backfill       HISTORY FEED_FOLDER
     python -m roadpulse monitor        LANDING WORK [--max-files N]
     python -m roadpulse monitor        LANDING WORK --live [--trigger "5 seconds"]
 
 HISTORY is a folder of history text files (every file in it is read). LANDING
 is a folder where feed_lines rows land as Parquet files; WORK holds the
-monitor's checkpoints and sinks, so running again resumes.
+monitor's checkpoints and sinks, so running again resumes. With --live the monitor
+prints its messages until it is stopped. --overwrite replaces an existing report; the
+old one is kept beside it under another name.
 """
 
 from __future__ import annotations
@@ -35,10 +37,12 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("history")
         p.add_argument("output")
+        p.add_argument("--overwrite", action="store_true")
     p = sub.add_parser("profiles")
     p.add_argument("history")
     p.add_argument("hourly_output")
     p.add_argument("weather_output")
+    p.add_argument("--overwrite", action="store_true")
     p = sub.add_parser("backfill")
     p.add_argument("history")
     p.add_argument("feed")
@@ -61,11 +65,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("hourly-report", "weather-report", "profiles", "backfill"):
         lines = scan_text_lines(spark, args.history, root=args.history)
     if args.command == "hourly-report":
-        hist_jobs.hourly_report_job(lines, args.output)
+        hist_jobs.hourly_report_job(lines, args.output, args.overwrite)
     elif args.command == "weather-report":
-        hist_jobs.weather_report_job(lines, args.output)
+        hist_jobs.weather_report_job(lines, args.output, args.overwrite)
     elif args.command == "profiles":
-        hist_jobs.history_profiles_job(lines, args.hourly_output, args.weather_output)
+        hist_jobs.history_profiles_job(lines, args.hourly_output, args.weather_output, args.overwrite)
     elif args.command == "backfill":
         result = replay.write_backfill(replay.backfill_records(lines), args.feed)
         print(f"records sent: {result.records}")

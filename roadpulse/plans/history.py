@@ -207,7 +207,7 @@ SELECT 2, '{low}', {key} || '  (avg = ' || CAST(avg_volume AS VARCHAR) || ' vehi
 """
 
 
-def hourly_report_job(lines: DataFrame, output: str) -> DataFrame:
+def hourly_report_job(lines: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
     """The whole hourly job over raw history lines: build and write the report.
 
     Returns the typed report ``(section, label, value)``; the written file holds
@@ -215,19 +215,21 @@ def hourly_report_job(lines: DataFrame, output: str) -> DataFrame:
     report is tiny, so it is checkpointed once and both the file and the
     returned rows come from that one pass over the history.
     """
-    report_files.refuse_existing(lines.sparkSession, output)
+    if not overwrite:
+        report_files.refuse_existing(lines.sparkSession, output)
     checkpoint_root(lines.sparkSession)
     rpt = profiles.hourly_report(hist.hour_volume_pairs(lines)).checkpoint(eager=True)
-    report_files.write_report(rpt, output)
+    report_files.write_report(rpt, output, overwrite)
     return rpt
 
 
-def weather_report_job(lines: DataFrame, output: str) -> DataFrame:
+def weather_report_job(lines: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
     """The whole weather job over raw history lines: build and write the report."""
-    report_files.refuse_existing(lines.sparkSession, output)
+    if not overwrite:
+        report_files.refuse_existing(lines.sparkSession, output)
     checkpoint_root(lines.sparkSession)
     rpt = profiles.weather_report(hist.weather_volume_pairs(lines)).checkpoint(eager=True)
-    report_files.write_report(rpt, output)
+    report_files.write_report(rpt, output, overwrite)
     return rpt
 
 
@@ -316,18 +318,21 @@ def both_reports(lines: DataFrame) -> DataFrame:
     return rows.unionByName(summaries)
 
 
-def history_profiles_job(lines: DataFrame, hourly_output: str, weather_output: str) -> DataFrame:
+def history_profiles_job(
+    lines: DataFrame, hourly_output: str, weather_output: str, overwrite: bool = False
+) -> DataFrame:
     """Both reports from one read of the history, written to two folders.
 
     The combined report is small (one row per key), so it is checkpointed once
     and both report files are written from the checkpoint without re-reading
     the history.
     """
-    report_files.refuse_existing(lines.sparkSession, hourly_output, weather_output)
+    if not overwrite:
+        report_files.refuse_existing(lines.sparkSession, hourly_output, weather_output)
     checkpoint_root(lines.sparkSession)
     both = both_reports(lines).checkpoint(eager=True)
     for name, output in (("hourly", hourly_output), ("weather", weather_output)):
-        report_files.write_report(both.where(F.col("report") == name).drop("report"), output)
+        report_files.write_report(both.where(F.col("report") == name).drop("report"), output, overwrite)
     return both
 
 

@@ -9,6 +9,7 @@ monitor tick.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -89,25 +90,38 @@ class BackfillResult:
     records: int
 
 
-def write_backfill(records: DataFrame, path: str) -> BackfillResult:
+def write_backfill(records: DataFrame, path: str, mode: str = "errorifexists") -> BackfillResult:
     """Write the replayed feed as text files in arrival order.
 
     Each text line is the feed line with the record's arrival offset in
-    milliseconds appended as a fourth field, which feed decoding ignores. Files
-    hold whole blocks of records, each in the order of ``seq``. The number of records
-    is counted during the write itself and logged.
+    milliseconds appended as a fourth field, which feed decoding ignores. Every file
+    holds later records than the file before it, in the order of ``seq``. The number of
+    records is counted during the write itself and logged.
     """
     observation = Observation("backfill")
     out = (
-        records.select(F.concat(F.col("line"), F.lit(","), F.col("arrival_offset_ms").cast("string")).alias("value"))
+        records.orderBy("seq")
+        .select(F.concat(F.col("line"), F.lit(","), F.col("arrival_offset_ms").cast("string")).alias("value"))
         .observe(observation, F.count(F.lit(1)).alias("records"))
     )
-    out.write.mode("errorifexists").text(path)
+    out.write.mode(mode).text(path)
     result = BackfillResult(path, int(observation.get["records"]))
     LOG.info("%d records sent to %s", result.records, path)
     return result
 
 
+def deliveries(records: DataFrame, count: int) -> Iterator[DataFrame]:
+    """``records`` cut into at most ``count`` parts of whole ticks, the earliest first."""
+    path = new_work_folder(records.sparkSession, "replay-records")
+    records.write.parquet(path)
+    records = records.sparkSession.read.schema(records.schema).parquet(path)
+    last = records.agg(F.max("seq")).first()[0]
+    ticks = 0 if last is None else last // RECORDS_PER_TICK + 1
+    size = max(1, -(-ticks // count)) * RECORDS_PER_TICK
+    for start in range(0, ticks * RECORDS_PER_TICK, size):
+        yield records.where((F.col("seq") >= start) & (F.col("seq") < start + size))
+
+
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
     """``(seq, line, arrival_offset_ms)`` read back from a written replay feed."""
     text = spark.read.option("lineSep", "\n").text(path)
@@ -187,14 +201,24 @@ SELECT CAST(tick AS BIGINT) AS tick, weather_main, CAST(sum(traffic_volume) AS B
 FROM spread GROUP BY tick, weather_main"""
 
 
-def history_replay_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the history into a feed folder and monitor it as a stream."""
-    from roadpulse.streaming.monitor import replay_monitor
+def history_replay_monitor(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+    """Replay the history into a feed folder and monitor it as a stream.
+
+    The feed is delivered in ``parts``, one after the other. The monitor runs after each
+    delivery and continues from its checkpoints, so it reads the records in the order of
+    their arrival.
+    """
+    from roadpulse.streaming.monitor import monitor_result, run_replay
     from roadpulse.streaming.runtime import StreamFolders
 
     base = new_work_folder(spark, "history-replay")
-    write_backfill(backfill_records(history_lines(spark, folder)), f"{base}/feed")
-    return replay_monitor(spark, f"{base}/feed", StreamFolders(base))
+    folders = StreamFolders(base)
+    sent = 0
+    for delivery in deliveries(backfill_records(history_lines(spark, folder)), parts):
+        sent += write_backfill(delivery, f"{base}/feed", mode="append").records
+        run_replay(spark, f"{base}/feed", folders)
+    LOG.info("%d records replayed", sent)
+    return monitor_result(spark, folders)
 
 
 def _replay_monitor_sql() -> str:

@@ -138,14 +138,13 @@ def replay_stream(
     )
 
 
-def replay_monitor(
+def run_replay(
     spark: SparkSession,
     feed_dir: str,
     folders: StreamFolders,
     threshold: int = CONGESTION_THRESHOLD,
     max_files: int | None = None,
-) -> DataFrame:
-    """Monitor a replayed history feed folder end to end and return its messages."""
+) -> None:
+    """Monitor what has been delivered to a replayed history feed since the last run."""
     land_feed(spark, replay_stream(spark, feed_dir, max_files=max_files), folders)
     run_outputs(spark, folders, threshold, max_files)
-    return monitor_result(spark, folders)

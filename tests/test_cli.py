@@ -44,6 +44,21 @@ def test_reports_from_text_files(spark, scratch):
         main(["hourly-report", history, hourly])
 
 
+def test_an_existing_report_is_replaced_on_request(spark, scratch):
+    history, output = os.path.join(scratch, "history"), os.path.join(scratch, "report")
+    _history(history)
+    assert main(["weather-report", history, output]) == 0
+    old = _report(output)
+    assert main(["hourly-report", history, output, "--overwrite"]) == 0
+    assert _report(output).startswith("18\t1502\n19\t640\n")
+    # Nothing is lost: the old report has another name now.
+    (kept,) = [f for f in os.listdir(scratch) if f.startswith("report.replaced-")]
+    assert _report(os.path.join(scratch, kept)) == old
+    # There need not be a report before.
+    assert main(["profiles", history, os.path.join(scratch, "h"), os.path.join(scratch, "w"), "--overwrite"]) == 0
+    assert _report(os.path.join(scratch, "h")) == _report(output)
+
+
 def test_profiles_and_backfill(spark, scratch, capsys):
     history = os.path.join(scratch, "history")
     _history(history)
