@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.bpe import decode_documents, encode_documents
+from roadpulse.llm.centroids import centroid_digests, cluster_vectors
 from roadpulse.llm.common import read_corpus_table, stored
+from roadpulse.llm.divergence import source_divergence
 from roadpulse.llm.exact import exact_groups
 from roadpulse.llm.neighbours import nearest_neighbours
 from roadpulse.llm.packing import pack_documents
@@ -103,6 +105,28 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(read_corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in sixteen clusters, with their distances to the centroids."""
+    assigned, centroids = cluster_vectors(read_corpus_table(spark, folder, "embeddings"), clusters=16, rounds=3)
+    assigned = stored(assigned, "vector-clusters")
+    by_cluster = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster.
+    by_cluster = by_cluster.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return assigned.join(F.broadcast(by_cluster), "cluster").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        centroid_digests(centroids)[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which ones."""
+    return source_divergence(read_corpus_table(spark, folder, "documents"), least_docs=3, top=200)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share three quarters of their five-word shingles."""
     return similar_components(read_corpus_table(spark, folder, "documents"), similarity=0.75, words=5)
