@@ -49,6 +49,28 @@ def load_encoding(tokenizer_file: str):
     )
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
+    """The token ids of ``text``."""
+    encoding = load_encoding(tokenizer_file)
+    try:
+        if any(special in text for special in encoding.special_tokens_set):
+            return np.array(encoding.encode(text, allowed_special="all"), dtype="<u4")
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+    except ValueError:
+        # The fast encoder gives up on very long runs of white space.
+        return np.array(load_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+
 class Packer:
     """Bounded-space best-fit packing of id arrays into windows of ``size`` ids.
 
@@ -106,8 +128,6 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_file)
-        special = tuple(encoding.special_tokens_set)
         packer, last = Packer(size, open_windows), np.array([end_id], dtype="<u4")
         sequence = TaskContext.get().partitionId() << 32
 
@@ -131,12 +151,8 @@ def pack_documents(
         for batch in batches:
             done, held = [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                text = text.as_py()
-                if any(s in text for s in special):
-                    ids = np.array(encoding.encode(text, allowed_special="all"), dtype="<u4")
-                else:
-                    ids = encoding.encode_to_numpy(text, disallowed_special=())
-                done += packer.add(doc_id.as_py(), np.concatenate([ids.astype("<u4"), last]))
+                ids = token_ids(text.as_py(), tokenizer_file)
+                done += packer.add(doc_id.as_py(), np.concatenate([ids, last]))
                 held += len(ids)
                 if held > 4_000_000:
                     yield rows(done)
