@@ -75,7 +75,7 @@ def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validation_job(feed_lines(spark, folder), new_work_folder(spark, "feed-validation"))
 
 
-def _validation_sql(source: str, key_cols: str) -> str:
+def validation_sql(source: str, key_cols: str) -> str:
     t = strip_sql("line")
     return f"""
 WITH base AS (SELECT {key_cols}, line, {t} AS t FROM {source}),
@@ -102,7 +102,7 @@ classified AS (
 
 
 FEED_VALIDATION_SQL = (
-    _validation_sql("feed_lines", "landing_file, line_no")
+    validation_sql("feed_lines", "landing_file, line_no")
     + " SELECT landing_file, line_no, line, status, reason FROM classified"
 )
 
@@ -143,7 +143,7 @@ def console_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CONSOLE_VALIDATION_SQL = (
-    _validation_sql("console_lines", "session_id, entry_no, typed_at")
+    validation_sql("console_lines", "session_id, entry_no, typed_at")
     + " SELECT session_id, entry_no, typed_at, status, reason, "
     "CASE WHEN status = 'valid' THEN t END AS sent_line FROM classified"
 )
@@ -316,7 +316,7 @@ def console_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CONSOLE_MONITOR_SQL = monitor_messages_sql(
-    _validation_sql("console_lines", "session_id, entry_no, typed_at").removeprefix("\nWITH ")
+    validation_sql("console_lines", "session_id, entry_no, typed_at").removeprefix("\nWITH ")
     + ", sent AS (SELECT typed_at AS arrival_ts, t AS line FROM classified WHERE status = 'valid'), "
     + "ticked AS (SELECT arrival_ts, "
     + strip_sql("string_split(line, ',')[1]")

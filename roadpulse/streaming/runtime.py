@@ -142,9 +142,10 @@ def read_state(spark: SparkSession, checkpoint: str, schema: StructType) -> Data
         if problem.getCondition() not in NO_STATE_YET:
             raise
         return spark.createDataFrame([], schema)
-    columns = [f"{part}.`{field}`" for part in ("key", "value") for field in state.schema[part].dataType.names]
-    values = [F.col(c).cast(field.dataType).alias(field.name) for c, field in zip(columns, schema, strict=True)]
-    return state.select(*values)
+    # By position: the state names its sums after their functions, so names can repeat.
+    keys = len(state.schema["key"].dataType)
+    parts = {"key": StructType(schema.fields[:keys]), "value": StructType(schema.fields[keys:])}
+    return state.select(*[F.col(part).cast(fields).alias(part) for part, fields in parts.items()]).select("key.*", "value.*")
 
 
 @dataclass

@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from roadpulse.plans import feed, history, replay
+from roadpulse.plans import feed, history, insights, replay
 from roadpulse.sources.tables import SCHEMAS
 from tests.conftest import sample_folder
 
@@ -49,6 +49,11 @@ JOBS = {
     "history_replay_running_average": (replay.history_replay_running_average, replay.HISTORY_REPLAY_RUNNING_AVERAGE_SQL),
     "history_replay_window_totals": (replay.history_replay_window_totals, replay.HISTORY_REPLAY_WINDOW_TOTALS_SQL),
     "history_replay_monitor": (replay.history_replay_monitor, replay.HISTORY_REPLAY_MONITOR_SQL),
+    "congestion_episodes": (insights.congestion_episodes, insights.CONGESTION_EPISODES_SQL),
+    "weather_effect": (insights.weather_effect, insights.WEATHER_EFFECT_SQL),
+    "traffic_trend": (insights.traffic_trend, insights.TRAFFIC_TREND_SQL),
+    "gateway_health": (insights.gateway_health, insights.GATEWAY_HEALTH_SQL),
+    "unique_readings": (insights.unique_readings, insights.UNIQUE_READINGS_SQL),
 }
 
 
@@ -57,7 +62,8 @@ def _normal(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
-    return repr(value)
+    # Sums of doubles depend on their order in the last digits.
+    return f"{value:.9g}" if isinstance(value, float) else repr(value)
 
 
 def _duck(folder):

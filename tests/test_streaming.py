@@ -209,6 +209,25 @@ def test_each_window_is_written_once_when_it_has_ended(spark, scratch):
     assert result.agg(F.sum("total_volume")).first()[0] == 6 * 42
 
 
+def test_the_feed_is_compared_with_the_history_across_a_restart_and_a_late_file(spark, scratch):
+    from roadpulse.streaming.baseline import baseline_monitor, store_baselines
+
+    # History and feed made up for the test: 100 on average at 08, 201 at 09, 150 in mist.
+    line = lambda time, weather, volume: f"None,1,0,0,0,{weather},x,2017-05-06 {time}:00:00,{volume}"
+    history = [line("08", "Mist", 90), line("08", "Haze", 110), line("09", "Mist", 210), line("09", "Haze", 193)]
+    rows = [("h", i, text) for i, text in enumerate(history)]
+    store_baselines(spark.createDataFrame(rows, "source_file string, line_no long, line string"), f"{scratch}/usual")
+    landing, folders = os.path.join(scratch, "landing"), StreamFolders(os.path.join(scratch, "job"))
+    _land(spark, landing, _rows("a", 0, ["2017-05-07 08:10:00,Mist,300", "2017-05-07 09:10:00,Mist,301", "2017-05-07 23:00:00,Fog,5"], 1))
+    baseline_monitor(spark, landing, f"{scratch}/usual", folders)
+    _land(spark, landing, _rows("b", 60, ["2017-05-07 09:10:00,Mist,7"]))
+    _land(spark, landing, _rows("late", 2, ["2017-05-07 09:20:00,Mist,302"]))
+    found = baseline_monitor(spark, landing, f"{scratch}/usual", folders, max_files=1)
+    first = found.where(F.col("window_end") == F.lit(T0 + dt.timedelta(seconds=5))).collect()
+    assert sorted(tuple(r)[1:] for r in first) == [("Fog", 1, 5, 5, None, None), ("Mist", 3, 903, 301, 150, 167)]
+    assert found.agg(F.sum("total_volume")).first()[0] == 6 * (903 + 5 + 7)
+
+
 def test_figures_are_written_after_every_micro_batch(spark, scratch):
     landing, folders = _setup(spark, scratch)
     figures = streams.run_running_average(spark, landing, folders, max_files=1)
