@@ -228,6 +228,29 @@ def test_the_feed_is_compared_with_the_history_across_a_restart_and_a_late_file(
     assert found.agg(F.sum("total_volume")).first()[0] == 6 * (903 + 5 + 7)
 
 
+def test_changed_windows_replace_their_rows_in_the_table(spark, scratch):
+    from roadpulse.streaming import upsert
+
+    landing, folders = os.path.join(scratch, "landing"), StreamFolders(os.path.join(scratch, "job"))
+
+    def expected(landed):
+        rows = spark.createDataFrame([r for rows in landed for r in rows], FEED_LINES)
+        ticks = fd.with_tick(fd.decode_feed(rows, keep=("arrival_ts",)))
+        return _set(mon.with_window_bounds(mon.sliding_weather_totals(ticks)), upsert.TOTALS.names)
+
+    # The last file, made up for the test, changes a window of the first hour and adds another hour.
+    landed = []
+    for rows in [*FILES, LATE, _rows("e", 14, ["t,Haze,1", "t,Haze,2"], step_s=7200)]:
+        _land(spark, landing, rows)
+        landed.append(rows)
+        table = upsert.window_totals_upsert(spark, landing, folders)
+        assert _set(table, upsert.TOTALS.names) == expected(landed)
+    # A merge that stopped after writing the table, before it was noted, is repeated without harm.
+    os.rename(folders.sink("window_merges"), os.path.join(scratch, "unnoted"))
+    upsert.merge_changes(spark, folders)
+    assert _set(upsert.read_window_table(spark, folders), upsert.TOTALS.names) == expected(landed)
+
+
 def test_figures_are_written_after_every_micro_batch(spark, scratch):
     landing, folders = _setup(spark, scratch)
     figures = streams.run_running_average(spark, landing, folders, max_files=1)
