@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.common import stored
+
 MAGIC = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + BREAK
@@ -43,7 +45,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.regexp_replace("url", r"[\r\n]+", " ").alias("url"),
         F.coalesce("html", F.lit("")).alias("html"),
     ).withColumn("digest", sha1_base32(F.encode("html", "UTF-8")))
-    first = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("first"))
+    # Only repeated payloads matter here. While they are few, Spark sends them to the pages.
+    repeated = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest")
+    repeated = repeated.agg(F.max("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1")
+    first = stored(repeated.select("digest", "first"), "repeated-payloads")
 
     def line(name: str, *value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), *value, F.lit("\r\n")), F.lit(""))
@@ -80,11 +85,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
 
 def _follow(candidates: pd.DataFrame) -> pd.DataFrame:
-    """Mark which candidates of one file are records, and give each piece its record."""
-    # What stands before the first magic of a file is no candidate.
-    candidates = candidates.sort_values("piece")[1:].reset_index(drop=True)
+    """The pieces of one file that are no whole records, with the record they belong to."""
+    candidates = candidates.sort_values("piece")
+    # What stands before the first magic of a file is no candidate and belongs to nothing.
+    before = pd.DataFrame({"piece": candidates["piece"][:1], "record": None})
+    candidates = candidates[1:].reset_index(drop=True)
     if candidates.empty:
-        return pd.DataFrame({"piece": [], "record": [], "whole": []})
+        return before
     ends = np.cumsum(candidates["size"].to_numpy() + len(MAGIC))
     starts = np.concatenate([[0], ends[:-1]])
     # The successor of a candidate, as its place in the file; the last place is "none".
@@ -101,8 +108,9 @@ def _follow(candidates: pd.DataFrame) -> pd.DataFrame:
             break
         reached, jump = more, jump[jump]
     record = np.maximum.accumulate(np.where(reached[:end], np.arange(end), 0))
-    whole = np.bincount(record, minlength=end)[record] == 1
-    return pd.DataFrame({"piece": candidates["piece"], "record": candidates["piece"].to_numpy()[record], "whole": whole})
+    part = np.bincount(record, minlength=end)[record] > 1
+    pieces = candidates["piece"].to_numpy()
+    return pd.concat([before, pd.DataFrame({"piece": pieces[part], "record": pieces[record][part]})])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -123,14 +131,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     candidates = pieces.select(
         "file", "piece", F.octet_length("value").cast("long").alias("size"), extent.alias("extent")
     )
-    chains = candidates.groupBy("file").applyInPandas(_follow, "piece long, record long, whole boolean")
-    found = pieces.select("piece", "value").join(chains, "piece")
-    broken = (
-        found.where(~F.col("whole"))
-        .groupBy("record")
-        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("piece", "value"))), lambda x: x["value"]), MAGIC).alias("value"))
-    )
-    records = found.where("whole").select("value").union(broken.select("value"))
+    # Magic inside payloads is rare, so nearly all records stay where they are read.
+    parts = stored(candidates.groupBy("file").applyInPandas(_follow, "piece long, record long"), "record-parts")
+    ordered = F.sort_array(F.collect_list(F.struct("piece", "value")))
+    broken = pieces.join(parts.where("record is not null"), "piece").groupBy("record")
+    broken = broken.agg(F.array_join(F.transform(ordered, lambda x: x["value"]), MAGIC).alias("value"))
+    records = pieces.join(parts, "piece", "left_anti").select("value").union(broken.select("value"))
 
     def field(name: str, pattern: str) -> Column:
         value = F.regexp_extract("header", rf"(?im)^{name}:\s*{pattern}\r?$", 1)
