@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from roadpulse.llm.common import stored
 from roadpulse.llm.hashing import mixed
@@ -215,9 +216,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     they neither lose nor take anything; repeated rows under one ``doc_id`` are one
     document. Other columns are not read.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data")
-    )
+    if docs.schema["doc_id"].dataType != LongType():  # a cast that changes nothing would still keep plans apart
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
     known = texts.where("doc_id is not null")
     # Texts equal to an earlier one go whole, and have nothing that the earlier one lacks.
     digests = stored(known.select("doc_id", F.unhex(F.sha2("data", 256)).alias("digest"), F.length("data").alias("size")), "text-digests")
@@ -253,6 +254,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 names=["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", "data", "found").mapInArrow(
+    # Both joins read ``known`` by ``doc_id``, so Spark moves the texts once for the two.
+    found = known.join(spans, "doc_id", "left").select("doc_id", "data", "found")
+    unnamed = texts.where("doc_id is null").select("doc_id", "data", F.lit(None).cast(found.schema["found"].dataType).alias("found"))
+    return found.union(unnamed).mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )
