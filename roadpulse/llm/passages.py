@@ -114,9 +114,10 @@ def repeated_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             own = -1 - (int(docs.min()) if len(docs) else 0)
             sent = (keys[first] >> np.uint64(44)).astype(np.int64) * buckets >> 20
             bucket = np.concatenate([np.full(several.sum(), own), sent])
-            numbers, (keys, docs) = _split(
-                bucket, np.concatenate([keys[several], keys[first]]), np.concatenate([docs[several], docs[first]])
-            )
+            keys, docs = np.concatenate([keys[several], keys[first]]), np.concatenate([docs[several], docs[first]])
+            # By document, so that its id stands in runs and takes little room.
+            order = np.lexsort((docs, bucket))
+            numbers, (keys, docs) = _split(bucket[order], keys[order], docs[order])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers, pa.int64()), pa.array(keys, pa.binary()), pa.array(docs, pa.binary())],
                 names=["bucket", "keys", "docs"],
