@@ -76,6 +76,65 @@ def congestion_episodes(observations: DataFrame, threshold: int = CONGESTION_THR
     )
 
 
+def hourly_series(observations: DataFrame, longest_gap: int = 24) -> DataFrame:
+    """Mean volume per station and hour, with gaps of up to ``longest_gap`` hours filled.
+
+    A filled hour has 0 ``readings`` and lies on the straight line between the hours
+    around its gap. Longer gaps stay open. As only near hours matter to each other, a
+    part of a station's time needs no more of the next one than its first hours, which
+    are sent to both. So no task has to hold all the hours of a station.
+    """
+    hours = timed(observations).groupBy("source_file", "hour").agg(
+        F.count("*").alias("readings"), F.avg("traffic_volume").alias("volume")
+    )
+    own_part, reach = F.floor(F.col("hour") / PART_HOURS), longest_gap + 1
+    spread = hours.select(
+        "*", own_part.alias("own_part"), F.explode(F.sequence(F.floor((F.col("hour") - reach) / PART_HOURS), own_part)).alias("part")
+    )
+    order = Window.partitionBy("source_file", "part").orderBy("hour")
+    after = lambda name: F.lead(name).over(order)
+    step, to_next = F.col("step"), F.col("next_hour") - F.col("hour")
+    filled = F.when(to_next <= reach, to_next - 1).otherwise(0)
+    return (
+        spread.withColumns({"next_hour": after("hour"), "next_volume": after("volume")})
+        .where("part = own_part")
+        .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), filled)).alias("step"))
+        .select(
+            "source_file",
+            hour_text(F.col("hour") + step).alias("hour"),
+            F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),
+            F.when(step == 0, F.col("volume"))
+            .otherwise(F.col("volume") + (F.col("next_volume") - F.col("volume")) * step / to_next)
+            .alias("volume"),
+        )
+    )
+
+
+def unusual_readings(observations: DataFrame, fewest_peers: int = 10, times_spread: float = 5) -> DataFrame:
+    """Readings far from the median of their station on that weekday at that hour.
+
+    The spread is the median distance from that median. A reading is unusual when it is
+    more than ``times_spread`` spreads away and has at least ``fewest_peers`` peers, itself
+    included. Readings are first counted by volume, so both medians are exact however many
+    readings a station has, and only the unusual volumes are looked up in the readings.
+    """
+    rows = timed(observations).withColumn("slot", F.pmod("hour", F.lit(7 * 24)))
+    slot, volume = ["source_file", "slot"], F.col("traffic_volume").cast("double")
+    # Slots without a station would be lost in joins on its name.
+    same = lambda a, b, keys: a.join(b.toDF(*[f"_{c}" if c in keys else c for c in b.columns]), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    path = new_work_folder(observations.sparkSession, "volume-counts")
+    rows.groupBy(*slot, "traffic_volume").agg(F.count("*").alias("times")).write.parquet(path)
+    counts = observations.sparkSession.read.parquet(path)
+    usual = counts.groupBy(*slot).agg(F.percentile(volume, 0.5, F.col("times")).alias("usual_volume"), F.sum("times").alias("peers"))
+    away = F.abs(volume - F.col("usual_volume"))
+    apart = same(counts, usual.where(F.col("peers") >= fewest_peers), slot).select(*counts.columns, "usual_volume", away.alias("away"))
+    spread = apart.groupBy(*slot).agg(F.percentile("away", 0.5, F.col("times")).alias("spread"))
+    unusual = same(apart, spread, slot).where(F.col("away") > times_spread * F.col("spread"))
+    return same(rows, unusual.select(*slot, "traffic_volume", "usual_volume", "spread"), [*slot, "traffic_volume"]).select(
+        "source_file", "line_no", "date_time", "traffic_volume", "usual_volume", "spread"
+    )
+
+
 def weather_effect(observations: DataFrame) -> DataFrame:
     """Volume of each weather condition against what is usual at the hours when it occurs.
 

@@ -49,6 +49,44 @@ SELECT source_file, strftime(make_timestamp(min(hour) * 3600000000), '%Y-%m-%d %
 FROM runs GROUP BY source_file, run"""
 
 
+def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """An even hourly series per station, for charts and forecasts that need every hour."""
+    return stations.hourly_series(observations(spark, folder))
+
+
+HOURLY_SERIES_SQL = f"""
+WITH {TIMED_CTE},
+hours AS (SELECT source_file, hour, count(*) AS readings, avg(traffic_volume) AS volume FROM timed GROUP BY ALL),
+steps AS (
+  SELECT *, lead(volume) OVER station AS next_volume, lead(hour) OVER station - hour AS width
+  FROM hours WINDOW station AS (PARTITION BY source_file ORDER BY hour)
+),
+filled AS (SELECT *, unnest(range(CASE WHEN width <= 25 THEN width ELSE 1 END)) AS step FROM steps)
+SELECT source_file, strftime(make_timestamp((hour + step) * 3600000000), '%Y-%m-%d %H:00:00') AS hour,
+       CASE WHEN step = 0 THEN readings ELSE 0 END AS readings,
+       CASE WHEN step = 0 THEN volume ELSE volume + (next_volume - volume) * step / width END AS volume
+FROM filled"""
+
+
+def unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that hint at an incident or a faulty sensor."""
+    return stations.unusual_readings(observations(spark, folder))
+
+
+UNUSUAL_READINGS_SQL = f"""
+WITH {TIMED_CTE},
+peers AS (
+  SELECT *, median(traffic_volume) OVER slot AS usual_volume, count(*) OVER slot AS peers
+  FROM timed WINDOW slot AS (PARTITION BY source_file, dayofweek(moment), hour(moment))
+),
+spreads AS (
+  SELECT *, median(abs(traffic_volume - usual_volume)) OVER (PARTITION BY source_file, dayofweek(moment), hour(moment)) AS spread
+  FROM peers
+)
+SELECT source_file, line_no, date_time, traffic_volume, usual_volume, spread
+FROM spreads WHERE peers >= 10 AND abs(traffic_volume - usual_volume) > 5 * spread"""
+
+
 def weather_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How far each weather condition raises or lowers traffic against the same hours."""
     return stations.weather_effect(observations(spark, folder))

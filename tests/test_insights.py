@@ -33,6 +33,33 @@ def test_congestion_goes_on_across_the_parts_of_a_stations_time(spark, monkeypat
     }
 
 
+def test_only_short_gaps_of_a_series_are_filled(spark, monkeypatch):
+    hours = [0, 0, 1, 4, 8, 9, 12, 30]
+    readings = _readings(spark, "a", hours, volume=0).union(_readings(spark, "b", [2]))
+    at = lambda h: f"{START + dt.timedelta(hours=h)}"
+    expected = {0: (2, 0.5), 1: (1, 2), 2: (0, 7 / 3), 3: (0, 8 / 3), 4: (1, 3), 8: (1, 4), 9: (1, 5), 10: (0, 16 / 3), 11: (0, 17 / 3)}
+    expected |= {12: (1, 6), 30: (1, 7)}
+    for part in (1, 2, 4, 8192):
+        monkeypatch.setattr(stations, "PART_HOURS", part)
+        rows = stations.hourly_series(readings, longest_gap=2).collect()
+        found = {r.hour: (r.readings, round(r.volume, 9)) for r in rows if r.source_file == "a"}
+        assert found == {at(h): (n, round(v, 9)) for h, (n, v) in expected.items()}
+        assert len(rows) == len(expected) + 1
+
+
+def test_unusual_readings_keep_repeated_rows_and_ignore_a_shift(spark):
+    weeks = [h * 168 for h in range(12)]
+    usual = _readings(spark, "a", weeks, volume=100).union(_readings(spark, None, weeks, volume=100))
+    odd = _readings(spark, "a", [168], volume=900).union(_readings(spark, None, [168, 336], volume=-900))
+    few = _readings(spark, "b", weeks[:8], volume=100).union(_readings(spark, "b", [168], volume=900))
+    readings = usual.union(odd).union(odd.where("source_file = 'a'")).union(few)
+    values = lambda rows, by: sorted((str(r.source_file), r.traffic_volume - by, r.usual_volume - by, r.spread) for r in rows.collect())
+    found = values(stations.unusual_readings(readings), 0)
+    assert found == [("None", -900, 104.5, 3.5), ("None", -899, 104.5, 3.5), ("a", 900, 106.5, 3.5), ("a", 900, 106.5, 3.5)]
+    shifted = readings.withColumn("traffic_volume", F.col("traffic_volume") + 1000)
+    assert values(stations.unusual_readings(shifted), 1000) == found
+
+
 def test_forecasts_are_better_than_the_mean_of_the_hour(spark):
     found = insights.volume_forecast(spark, sample_folder("odd")).toPandas()
     learnt = stations.timed(insights.observations(spark, sample_folder("odd"))).where("date_time < '2018-01-01 00:00:00'")

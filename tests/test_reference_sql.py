@@ -50,6 +50,8 @@ JOBS = {
     "history_replay_window_totals": (replay.history_replay_window_totals, replay.HISTORY_REPLAY_WINDOW_TOTALS_SQL),
     "history_replay_monitor": (replay.history_replay_monitor, replay.HISTORY_REPLAY_MONITOR_SQL),
     "congestion_episodes": (insights.congestion_episodes, insights.CONGESTION_EPISODES_SQL),
+    "hourly_series": (insights.hourly_series, insights.HOURLY_SERIES_SQL),
+    "unusual_readings": (insights.unusual_readings, insights.UNUSUAL_READINGS_SQL),
     "weather_effect": (insights.weather_effect, insights.WEATHER_EFFECT_SQL),
     "traffic_trend": (insights.traffic_trend, insights.TRAFFIC_TREND_SQL),
     "gateway_health": (insights.gateway_health, insights.GATEWAY_HEALTH_SQL),
