@@ -13,11 +13,11 @@ work, never the result. Texts with the same tokens are handled once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.common import stored, text_or_empty
@@ -34,6 +34,8 @@ GROUPING_ROUNDS = 2
 BUCKET_TOKENS = 1_000_000
 MOST_BROADCAST = 500_000  # sets looked up without moving the texts, 8 MB
 OPEN_ROWS = 1_000  # members of a group, or texts compared with it, in one task
+BLOCK = ("group", "asking_block", "member_block")
+SHARES = 64  # parts in which a group is summed up
 
 
 class Shingler:
@@ -96,53 +98,55 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
     sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     sets = stored(sets.join(shared.select("set_id").distinct(), "set_id"), "sharing-sets")
 
-    def compare(asked: DataFrame, members: DataFrame, purpose: str) -> DataFrame:
-        asked = stored(asked.distinct(), "asked-groups")
-        members = members.join(asked.select("group").distinct(), "group")
+    def compare(asked: DataFrame, groups: DataFrame, purpose: str) -> DataFrame:
+        asked, members = _blocks(stored(asked.distinct(), "asked-groups"), groups)
+        asked, members = stored(asked, "asking-texts"), stored(members, "asked-members")
         wanted = asked.select("set_id").union(members.select("set_id")).distinct().join(sets, "set_id")
         tokens = stored(_token_sets(texts, stored(wanted, "compared-sets"), words), "token-sets")
         return stored(_open(asked, members, tokens, similarity), purpose)
 
     # Grouping: each text asks the largest group that holds many of its head tokens. What is
     # missed here only makes more work for the matrix.
-    links, groups = None, sets.select("set_id", "size", F.col("set_id").alias("group"))
+    one = F.struct(F.lit(1).cast("long").alias("members"), F.col("set_id").alias("group"), F.col("size").alias("low"), F.col("size").alias("high"))
+    links, groups = None, sets.select("set_id", "size", one.alias("own"))
     for _ in range(GROUPING_ROUNDS):
-        about, entries = _matrix_rows(shared, groups)
-        leaders = entries.groupBy("token").agg(F.max(F.struct("members", "group")).alias("leader"))
+        entries = shared.join(groups, "set_id")
+        leaders = entries.groupBy("token").agg(F.max("own").alias("leader"))
         votes = (
             entries.join(leaders, "token")
-            .where(F.col("group") != F.col("leader.group"))
+            .where(F.col("own.group") != F.col("leader.group"))
             .groupBy("set_id", "size", "leader")
             .count()
             .where(F.col("count") >= F.col("size") * (1 - similarity) / 4)
         )
         best = votes.groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
-        found = compare(best.select("set_id", "best.leader.group"), groups.select("group", "set_id"), "group-links")
+        found = compare(best.select("set_id", "best.leader.group", "best.leader.members"), groups, "group-links")
         links = found if links is None else links.union(found)
         grouped = connected_components(links).withColumnRenamed("node", "set_id")
-        groups = stored(
-            sets.join(grouped, "set_id", "left").select("set_id", "size", F.coalesce("component", "set_id").alias("group")),
-            "groups",
-        )
+        placed = sets.join(grouped, "set_id", "left").select("set_id", "size", F.coalesce("component", "set_id").alias("group"))
+        about = {"members": (F.count("*"), F.sum), "low": (F.min("size"), F.min), "high": (F.max("size"), F.max)}
+        described = _with_totals(stored(placed, "grouped-sets"), about)
+        groups = stored(described.select("set_id", "size", F.struct("members", "group", "low", "high").alias("own")), "groups")
 
     # The matrix: which tokens the members of each group have among their heads.
-    about, entries = _matrix_rows(shared, groups)
-    matrix = entries.select("token", F.struct("members", "group").alias("other")).distinct()
+    entries = shared.join(groups, "set_id")
+    matrix = entries.select("token", F.col("own").alias("other")).distinct()
     several = matrix.groupBy("token").count().where("count > 1").select("token")
     # The text of the smaller group asks the larger one.
-    asking = entries.join(several, "token").select("token", "set_id", "size", F.struct("members", "group").alias("own"))
+    asking = entries.join(several, "token")
     overlap = (
         asking.join(matrix.join(several, "token"), "token")
         .where(F.col("own") < F.col("other"))
-        .groupBy("set_id", "size", F.col("other.group").alias("group"))
+        .groupBy("set_id", "size", "other")
         .count()
+        .select("set_id", "size", "count", "other.*")
     )
-    qualified = overlap.join(about, "group").where(
+    qualified = overlap.where(
         (F.col("count") >= _needed(F.col("size"), F.col("low"), F.col("high"), similarity))
         & (F.col("low") <= F.col("size") / similarity + 1e-6)
         & (F.col("high") >= F.col("size") * similarity - 1e-6)
     )
-    second = compare(qualified.select("set_id", "group"), groups.select("group", "set_id"), "links-between-groups")
+    second = compare(qualified.select("set_id", "group", "members"), groups, "links-between-groups")
     joined = connected_components(links.union(second))
 
     labelled = sketches.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
@@ -154,12 +158,18 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
     return linked.join(smallest, "component").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
-def _matrix_rows(shared: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The size range and number of members of each group; its members' head tokens."""
-    about = groups.groupBy("group").agg(
-        F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high")
-    )
-    return about, shared.join(groups, "set_id").join(about.select("group", "members"), "group")
+def _with_totals(rows: DataFrame, totals: dict[str, tuple[Column, Callable[[str], Column]]]) -> DataFrame:
+    """``rows`` (``set_id``, ``group``, ...) with totals of each row's group.
+
+    ``totals`` gives for each name how rows are summed up and how partial results are.
+    A group is summed up and looked up in ``SHARES`` shares, so that no task gathers a
+    large one.
+    """
+    rows = rows.withColumn("share", F.pmod(F.xxhash64("set_id"), F.lit(SHARES)))
+    shares = rows.groupBy("group", "share").agg(*[first.alias(name) for name, (first, _) in totals.items()])
+    of_group = Window.partitionBy("group")
+    whole = shares.select("group", "share", *[then(name).over(of_group).alias(name) for name, (_, then) in totals.items()])
+    return rows.join(whole, ["group", "share"]).drop("share")
 
 
 def _sketches(texts: DataFrame, words: int) -> DataFrame:
@@ -277,23 +287,26 @@ def _token_sets(texts: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     return chosen.select("set_id", "text").mapInArrow(tokenize, "set_id long, tokens binary")
 
 
-def _open(asked: DataFrame, members: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
-    """Compare texts with all members of the groups they ask: links ``u``, ``v``.
+def _blocks(asked: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts that ask and the members of the groups they ask, dealt to blocks of both.
 
-    ``asked`` holds (``set_id``, ``group``), ``members`` the groups' (``set_id``,
-    ``group``). Large groups, and groups asked by many, are compared in blocks.
+    ``asked`` holds (``set_id``, ``group``, ``members``), ``groups`` each text's ``own``
+    group. Every asking text meets every member of its group in one block, given by
+    ``BLOCK``. Members are looked up by their block, never by the group alone.
     """
-    size = lambda df, name: df.groupBy("group").agg(F.ceil(F.count("*") / OPEN_ROWS).alias(name))
-    grid = size(members, "member_blocks").join(size(asked, "asked_blocks"), "group")
-    place = lambda blocks: F.pmod(F.xxhash64("set_id"), F.col(blocks)).alias(f"{blocks}_at")
-    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)).alias(f"{blocks}_at")
-    keys = ["group", "member_blocks_at", "asked_blocks_at"]
-    left = asked.join(grid, "group").select("set_id", "group", every("member_blocks"), "asked_blocks").select(
-        "set_id", "group", "member_blocks_at", place("asked_blocks")
-    )
-    right = members.join(grid, "group").select("set_id", "group", every("asked_blocks"), "member_blocks").select(
-        "set_id", "group", place("member_blocks"), "asked_blocks_at"
-    )
+    blocks = lambda count: F.ceil(F.col(count) / OPEN_ROWS)
+    place = lambda count: F.pmod(F.xxhash64("set_id"), blocks(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
+    asked = _with_totals(asked, {"asking": (F.count("*"), F.sum)})
+    left = asked.select("set_id", "group", place("asking").alias("asking_block"), every("members").alias("member_block"))
+    wanted = asked.select("group", "members", "asking").distinct().select("group", "asking", every("members").alias("member_block"))
+    members = groups.select("set_id", "own.*").select("set_id", "group", place("members").alias("member_block"))
+    right = members.join(wanted, ["group", "member_block"]).select("set_id", "group", every("asking").alias("asking_block"), "member_block")
+    return left, right
+
+
+def _open(asked: DataFrame, members: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
+    """Compare the texts in ``asked`` with the ``members`` in their block: links ``u``, ``v``."""
 
     def compare(asking: pa.Table, there: pa.Table) -> pa.Table:
         links = ([], [])
@@ -317,5 +330,5 @@ def _open(asked: DataFrame, members: DataFrame, tokens: DataFrame, similarity: f
         return pa.table({"u": pa.array(links[0], pa.int64()), "v": pa.array(links[1], pa.int64())})
 
     # Fresh column names keep the two uses of ``tokens`` apart.
-    rows = lambda side: side.join(tokens, "set_id").select("set_id", "tokens", *keys).toDF("set_id", "tokens", *keys)
-    return rows(left).groupBy(*keys).cogroup(rows(right).groupBy(*keys)).applyInArrow(compare, "u long, v long")
+    rows = lambda side: side.join(tokens, "set_id").select("set_id", "tokens", *BLOCK).toDF("set_id", "tokens", *BLOCK)
+    return rows(asked).groupBy(*BLOCK).cogroup(rows(members).groupBy(*BLOCK)).applyInArrow(compare, "u long, v long")
