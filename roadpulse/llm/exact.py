@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import stored, text_or_empty
+from roadpulse.llm.common import stored, text_or_empty, with_totals
 
 LEAST, MEAN, MOST = 512, 2048, 32768  # bytes of a chunk
 BYTE_VALUES = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
@@ -78,14 +78,16 @@ def exact_groups(docs: DataFrame, row: str | None = None) -> DataFrame:
     )
     recipes = stored(texts.mapInArrow(_recipes, RECIPES), "chunk-recipes")
 
-    # A chunk travels as a 64-bit key. Its identifier also says which of the contents
-    # under that key it is, told apart by their SHA-256, so no two contents share one.
+    # A chunk travels as a 64-bit key, which is verified to stand for one content only. Where
+    # it stands for several, told apart by their SHA-256, a version says which one is meant.
     chunks = recipes.select("row", F.posexplode("chunks").alias("place", "digest")).withColumn(
         "key", F.xxhash64("digest")
     )
     contents = chunks.groupBy("key").agg(F.sort_array(F.collect_set("digest")).alias("contents"))
-    identified = chunks.join(contents, "key").select(
-        "row", "place", "key", F.array_position("contents", F.col("digest")).alias("version")
+    # As good as always empty, so that chunks need not meet by key, however common one is.
+    several = stored(contents.where(F.size("contents") > 1), "shared-chunk-keys")
+    identified = chunks.join(several, "key", "left").select(
+        "row", "place", "key", F.coalesce(F.array_position("contents", F.col("digest")), F.lit(1)).alias("version")
     )
     lists = identified.groupBy("row").agg(
         F.transform(
@@ -94,9 +96,8 @@ def exact_groups(docs: DataFrame, row: str | None = None) -> DataFrame:
         ).alias("recipe")
     )
     members = recipes.select("row", "doc_id", "text_sha256").join(lists, "row")
-    kept = F.max(F.struct("doc_id", "row"))
-    groups = members.groupBy("recipe").agg(kept.alias("keep"), F.count("*").alias("group_size"))
-    return members.join(groups, "recipe").select(
+    totals = {"keep": (F.max(F.struct("doc_id", "row")), F.max), "group_size": (F.count("*"), F.sum)}
+    return with_totals(members, "recipe", "row", totals).select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
         "group_size",

@@ -13,14 +13,14 @@ work, never the result. Texts with the same tokens are handled once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import stored, text_or_empty
+from roadpulse.llm.common import stored, text_or_empty, with_totals
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.hashing import WordHasher, mixed
 
@@ -35,7 +35,6 @@ BUCKET_TOKENS = 1_000_000
 MOST_BROADCAST = 500_000  # sets looked up without moving the texts, 8 MB
 OPEN_ROWS = 1_000  # members of a group, or texts compared with it, in one task
 BLOCK = ("group", "asking_block", "member_block")
-SHARES = 64  # parts in which a group is summed up
 
 
 class Shingler:
@@ -125,7 +124,7 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
         grouped = connected_components(links).withColumnRenamed("node", "set_id")
         placed = sets.join(grouped, "set_id", "left").select("set_id", "size", F.coalesce("component", "set_id").alias("group"))
         about = {"members": (F.count("*"), F.sum), "low": (F.min("size"), F.min), "high": (F.max("size"), F.max)}
-        described = _with_totals(stored(placed, "grouped-sets"), about)
+        described = with_totals(stored(placed, "grouped-sets"), "group", "set_id", about)
         groups = stored(described.select("set_id", "size", F.struct("members", "group", "low", "high").alias("own")), "groups")
 
     # The matrix: which tokens the members of each group have among their heads.
@@ -158,20 +157,6 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
     return linked.join(smallest, "component").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
-def _with_totals(rows: DataFrame, totals: dict[str, tuple[Column, Callable[[str], Column]]]) -> DataFrame:
-    """``rows`` (``set_id``, ``group``, ...) with totals of each row's group.
-
-    ``totals`` gives for each name how rows are summed up and how partial results are.
-    A group is summed up and looked up in ``SHARES`` shares, so that no task gathers a
-    large one.
-    """
-    rows = rows.withColumn("share", F.pmod(F.xxhash64("set_id"), F.lit(SHARES)))
-    shares = rows.groupBy("group", "share").agg(*[first.alias(name) for name, (first, _) in totals.items()])
-    of_group = Window.partitionBy("group")
-    whole = shares.select("group", "share", *[then(name).over(of_group).alias(name) for name, (_, then) in totals.items()])
-    return rows.join(whole, ["group", "share"]).drop("share")
-
-
 def _sketches(texts: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``set_id`` of each text.
 
@@ -297,7 +282,7 @@ def _blocks(asked: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     blocks = lambda count: F.ceil(F.col(count) / OPEN_ROWS)
     place = lambda count: F.pmod(F.xxhash64("set_id"), blocks(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
-    asked = _with_totals(asked, {"asking": (F.count("*"), F.sum)})
+    asked = with_totals(asked, "group", "set_id", {"asking": (F.count("*"), F.sum)})
     left = asked.select("set_id", "group", place("asking").alias("asking_block"), every("members").alias("member_block"))
     wanted = asked.select("group", "members", "asking").distinct().select("group", "asking", every("members").alias("member_block"))
     members = groups.select("set_id", "own.*").select("set_id", "group", place("members").alias("member_block"))
