@@ -1,17 +1,19 @@
 """Approximate nearest neighbours by cosine, with a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and is small; every row is indexed under its
-leaf. A query walks the tree best bin first: a priority queue always opens the
-closest node not yet opened, so leaves come in the order in which they are likely to
-hold neighbours. How many leaves a query visits is calibrated against the exact
-neighbours of a few queries among all rows.
+The top of the tree is fitted on a bounded sample; in large tables its leaves are split
+further in tasks, each on a bounded sample of its own. Every row is indexed under its
+leaf. A query walks the tree best bin first: a priority queue always opens the node that
+may hold the closest leaf, so leaves come in the order of their closeness. How many
+leaves a query visits is calibrated against the exact neighbours of a few queries among
+all rows.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -22,19 +24,33 @@ from pyspark.sql import functions as F
 from roadpulse.llm.common import stored
 
 BLOCK_ROWS = 20_000  # rows and queries of a leaf that one task compares
+MOST_LEAVES = 50_000  # with vectors of 64 components, their centres take 26 MB
+SUBTREE_ROWS = 20_000  # rows that the subtree below one leaf is fitted on
 
 
 @dataclass
 class Tree:
-    """Nodes of a k-means tree: centres, children of inner nodes, leaf number of leaves."""
+    """Nodes of a k-means tree, parents first: centres and the number of the parent."""
 
     centres: np.ndarray
-    children: list[list[int]]
-    leaf: list[int]
-
-    @property
-    def leaves(self) -> int:
-        return max(self.leaf) + 1
+    parents: list[int]
+    children: list[list[int]] = field(init=False)
+    leaf: list[int] = field(init=False)  # the leaves are numbered; -1 for inner nodes
+    reach: np.ndarray = field(init=False)  # how far leaves below a node are from its centre at most
+
+    def __post_init__(self):
+        self.children = [[] for _ in self.parents]
+        for node, parent in enumerate(self.parents[1:], 1):
+            self.children[parent].append(node)
+        self.leaf, self.leaves = [], 0
+        for below in self.children:
+            self.leaf.append(-1 if below else self.leaves)
+            self.leaves += not below
+        self.reach = np.zeros(len(self.parents))
+        for node in range(len(self.parents) - 1, 0, -1):
+            parent = self.parents[node]
+            away = np.linalg.norm(self.centres[node] - self.centres[parent]) + self.reach[node]
+            self.reach[parent] = max(self.reach[parent], away)
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf reached by following the closest child from the root."""
@@ -49,13 +65,14 @@ class Tree:
         return found
 
     def walk(self, vector: np.ndarray) -> Iterator[int]:
-        """All leaves, best bin first."""
+        """All leaves, the one with the closest centre first."""
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if self.children[node]:
-                away = -(self.centres[self.children[node]] @ vector)
-                for item in zip(away.tolist(), self.children[node], strict=True):
+                # No leaf below a node is closer to a unit vector than this.
+                bound = -(self.centres[self.children[node]] @ vector + self.reach[self.children[node]])
+                for item in zip(bound.tolist(), self.children[node], strict=True):
                     heapq.heappush(queue, item)
             else:
                 yield self.leaf[node]
@@ -63,12 +80,11 @@ class Tree:
 
 def fit_tree(sample: np.ndarray, branches: int = 8, leaf_rows: int = 64, rounds: int = 8) -> Tree:
     """Split unit vectors by k-means until a node holds at most ``leaf_rows`` of them."""
-    rng, tree = np.random.default_rng(11), Tree(np.zeros((1, sample.shape[1])), [[]], [-1])
-    centres, waiting, leaves = [tree.centres[0]], [(0, np.arange(len(sample)))], 0
+    rng = np.random.default_rng(11)
+    centres, parents, waiting = [np.zeros(sample.shape[1])], [-1], [(0, np.arange(len(sample)))]
     while waiting:
         node, rows = waiting.pop()
-        parts = []
-        if len(rows) > leaf_rows:
+        if len(rows) > max(leaf_rows, branches):
             own = sample[rows]
             middle = own[rng.choice(len(own), branches, replace=False)]
             for _ in range(rounds):
@@ -77,18 +93,55 @@ def fit_tree(sample: np.ndarray, branches: int = 8, leaf_rows: int = 64, rounds:
                     total = own[closest == i].sum(axis=0)
                     middle[i] = total / (np.linalg.norm(total) or 1)
             closest = np.argmax(own @ middle.T, axis=1)
-            parts = [(middle[i], rows[closest == i]) for i in np.unique(closest)]
-        if len(parts) < 2:
-            tree.leaf[node], leaves = leaves, leaves + 1
-            continue
-        for centre, inside in parts:
-            tree.children[node].append(len(centres))
-            waiting.append((len(centres), inside))
-            centres.append(centre)
-            tree.children.append([])
-            tree.leaf.append(-1)
-    tree.centres = np.array(centres)
-    return tree
+            found = np.unique(closest)
+            if len(found) > 1:
+                waiting += [(len(centres) + n, rows[closest == i]) for n, i in enumerate(found)]
+                centres += list(middle[found])
+                parents += [node] * len(found)
+    return Tree(np.array(centres), parents)
+
+
+def leaves_wanted(rows: int) -> int:
+    """Leaves for a table: with twice the root, both their number and their rows grow slower than it."""
+    return min(2 * math.isqrt(rows), MOST_LEAVES)
+
+
+def deepened(tree: Tree, sample: np.ndarray, vectors: DataFrame, total: int) -> Tree:
+    """Split leaves of ``tree`` that are too few for the ``total`` rows of ``vectors``.
+
+    ``sample`` tells how the rows are spread over the leaves. Each subtree is fitted in a
+    task of its own; their centres come to the driver, about ``MOST_LEAVES`` of them.
+    """
+    wanted = leaves_wanted(total)
+    parts = np.bincount(tree.assign(sample), minlength=tree.leaves) * wanted // len(sample)
+    if parts.max() < 2:
+        return tree
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                batch = batch.assign(leaf=tree.assign(_unit(_matrix(batch["embedding"]))))
+                yield batch[parts[batch["leaf"]] > 1]
+
+    def split(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        below = fit_tree(_unit(_matrix(rows["embedding"])), leaf_rows=len(rows) // int(parts[key[0]]))
+        nodes = pd.DataFrame({"leaf": key[0], "node": range(len(below.parents)), "parent": below.parents})
+        return nodes.assign(centre=list(below.centres))
+
+    draw = F.xxhash64(F.lit("subtree"), "vec_id")
+    some = vectors.where(F.pmod(draw, F.lit(total)) < 64 * wanted).select("vec_id", "embedding")
+    placed = some.mapInPandas(place, "vec_id long, embedding array<double>, leaf long")
+    bounded = placed.withColumn("n", F.row_number().over(W.partitionBy("leaf").orderBy(draw))).where(F.col("n") <= SUBTREE_ROWS)
+    nodes = bounded.groupBy("leaf").applyInPandas(split, "leaf long, node long, parent long, centre array<double>").collect()
+
+    centres, parents = list(tree.centres), list(tree.parents)
+    at = {(leaf, 0): node for node, leaf in enumerate(tree.leaf) if leaf >= 0}
+    for row in sorted(nodes, key=lambda r: (r["leaf"], r["node"])):
+        if row["node"]:
+            at[row["leaf"], row["node"]] = len(centres)
+            centres.append(np.array(row["centre"]))
+            parents.append(at[row["leaf"], row["parent"]])
+    return Tree(np.array(centres), parents)
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -149,8 +202,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties going to the
     smaller ``vec_id``. A row is no neighbour of its own ``vec_id``. Unusable vectors,
     rows with a null ``vec_id`` and vectors of another length than most of the sample
-    take no part; repeated rows count once. The tree is fitted on ``sample_rows`` rows
-    at most, and all rows are indexed and searched.
+    take no part; repeated rows count once. An empty table gives no rows. The top of the
+    tree is fitted on ``sample_rows`` rows at most, and all rows are indexed and searched.
     """
     valid = (
         rows.where(is_query.isNotNull() & F.col("vec_id").isNotNull() & usable(F.col("embedding")))
@@ -160,8 +213,9 @@ def nearest_neighbours(
     if not len(sample):
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length = int(sample.map(len).mode()[0])
-    tree = fit_tree(_unit(_matrix(sample[sample.map(len) == length])))
-    valid = valid.where(F.size("embedding") == length)
+    valid, sample = valid.where(F.size("embedding") == length), _unit(_matrix(sample[sample.map(len) == length]))
+    total = valid.count()
+    tree = deepened(fit_tree(sample), sample, valid, total)
 
     # Of equal vectors only those with the smallest ids can be among the k nearest.
     copy = F.row_number().over(W.partitionBy("embedding").orderBy("vec_id"))
@@ -197,8 +251,10 @@ def nearest_neighbours(
                 chosen.append(leaves)
             yield batch.assign(leaf=chosen).explode("leaf").astype({"leaf": "int64"})
 
+    # Choosing leaves takes long for the size of the rows, so they are spread over all cores.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // 100_000)
     visited = stored(
-        queries.mapInPandas(choose, "query_id long, embedding array<double>, leaf long"), "vector-queries"
+        queries.repartition(tasks).mapInPandas(choose, "query_id long, embedding array<double>, leaf long"), "vector-queries"
     )
     asked = {row["leaf"]: row["count"] for row in visited.groupBy("leaf").count().collect()}
     # A leaf with many rows or queries is compared in blocks of both.
