@@ -151,4 +151,4 @@ def centroid_digests(centroids: np.ndarray) -> Column:
     import hashlib
 
     digests = [hashlib.sha256(",".join(map(str, row.tolist())).encode()).hexdigest() for row in centroids]
-    return F.create_map(*[F.lit(x) for pair in enumerate(digests) for x in pair])
+    return F.create_map(*[F.lit(x) for pair in enumerate(digests) for x in pair]).cast("map<int,string>")
