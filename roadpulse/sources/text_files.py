@@ -53,11 +53,20 @@ def scan_text_lines(
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    source = F.col("_path")
+    if root is not None:
+        prefix = _uri_prefix(root)
+        source = F.when(
+            F.col("_path").startswith(prefix),
+            F.expr(f"substring(_path, {len(prefix) + 1})"),
+        ).otherwise(F.col("_path"))
+    # Names are decoded once per split, not once per line.
     offsets = splits.select(
         "_path",
         "_block",
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        uri_to_path(source).alias("source_file"),
     )
     # A file of size S is cut into at most 1 + S / split_size splits, and scan
     # partitions are packed up to the split size, so files plus twice the
@@ -66,16 +75,8 @@ def scan_text_lines(
     if split_bound <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     lines = raw.join(offsets, ["_path", "_block"])
-    source = F.col("_path")
-    if root is not None:
-        prefix = _uri_prefix(root)
-        source = F.when(
-            F.col("_path").startswith(prefix),
-            F.expr(f"substring(_path, {len(prefix) + 1})"),
-        ).otherwise(F.col("_path"))
-    source = uri_to_path(source)
     return lines.select(
-        source.alias("source_file"),
+        "source_file",
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
