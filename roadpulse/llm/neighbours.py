@@ -17,13 +17,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from roadpulse.llm.common import stored
 
-BLOCK_ROWS = 20_000  # rows and queries of a leaf that one task compares
+SHELF_ROWS = 200_000  # rows, and queries, that one task compares; with 64 floats each, 51 MB of both
+SLICE = (1_024, 4_096)  # queries and rows scored at once
+ROUNDING = 1e-5  # more than scores in single precision are off
 MOST_LEAVES = 50_000  # with vectors of 64 components, their centres take 26 MB
 SUBTREE_ROWS = 20_000  # rows that the subtree below one leaf is fitted on
 
@@ -77,6 +81,36 @@ class Tree:
             else:
                 yield self.leaf[node]
 
+    def below(self, of_leaves: np.ndarray) -> np.ndarray:
+        """Sums over the leaves below each node."""
+        total = np.array([int(of_leaves[leaf]) if leaf >= 0 else 0 for leaf in self.leaf])
+        for node in range(len(total) - 1, 0, -1):
+            total[self.parents[node]] += total[node]
+        return total
+
+    def closest(self, vector: np.ndarray, visits: int, least_rows: int, leaves: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaves that ``walk`` yields first: ``visits`` with rows, more if they hold fewer than ``least_rows``.
+
+        ``leaves`` and ``rows`` tell how many leaves with rows, and rows, are below each node.
+        Goes down level by level, which is faster than a queue where many leaves are visited.
+        """
+
+        def enough(closeness: np.ndarray) -> np.ndarray:
+            order = np.argsort(-closeness, kind="stable")
+            last = [np.searchsorted(np.cumsum(n[nodes][order]), least) for n, least in ((leaves, visits), (rows, least_rows))]
+            return order[: max(last) + 1]
+
+        nodes = np.zeros(1, dtype=np.int64)
+        while True:
+            close = self.centres[nodes] @ vector
+            inner = [node for node in nodes.tolist() if self.children[node]]
+            if not inner:
+                return np.array(self.leaf)[nodes[enough(close)]]
+            # All leaves below these nodes are at least this close; the others must be able to match that.
+            sure = close - self.reach[nodes]
+            kept = nodes[close + self.reach[nodes] >= sure[enough(sure)].min() - 1e-9]
+            nodes = np.array([below for node in kept.tolist() for below in self.children[node] or [node] if leaves[below]])
+
 
 def fit_tree(sample: np.ndarray, branches: int = 8, leaf_rows: int = 64, rounds: int = 8) -> Tree:
     """Split unit vectors by k-means until a node holds at most ``leaf_rows`` of them."""
@@ -148,6 +182,11 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.array(vectors.tolist(), dtype=np.float64)
 
 
+def _flat(table: pa.Table) -> np.ndarray:
+    """The vectors of an Arrow table, one per row."""
+    return np.concatenate([part.flatten().to_numpy() for part in table.column("embedding").chunks]).reshape(table.num_rows, -1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     # Scaled first, so that very large or small components neither overflow nor vanish.
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -174,6 +213,57 @@ def _closest(query_ids, queries: np.ndarray, ids, vectors: np.ndarray, k: int) -
     return every.groupby("query_id").head(k)
 
 
+def _search_leaves(query_ids, queries, wanted, ids, vectors, leaves, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` closest rows for each query among the leaves it wants.
+
+    ``wanted`` holds a bit for each leaf, the first of them leaf 0. Rows are scored in single
+    precision; those that may be among the ``k`` are scored again in double precision.
+    """
+    order = np.argsort(leaves, kind="stable")
+    ids, vectors, leaves = ids[order], vectors[order], leaves[order]
+    rough = np.empty(vectors.shape, dtype=np.float32)
+    for start in range(0, len(rough), SLICE[1]):
+        rough[start : start + SLICE[1]] = _unit(vectors[start : start + SLICE[1]].astype(np.float64))
+    edges = np.append(np.flatnonzero(np.diff(leaves, prepend=-1)), len(leaves)).tolist()
+    slices = [(a, min(a + SLICE[1], end)) for begin, end in zip(edges, edges[1:]) for a in range(begin, end, SLICE[1])]
+    for start in range(0, len(queries), SLICE[0]):
+        own = query_ids[start : start + SLICE[0]]
+        exact = _unit(queries[start : start + SLICE[0]].astype(np.float64))
+        single, asks = exact.astype(np.float32), np.unpackbits(wanted[start : start + SLICE[0]], axis=1).astype(bool)
+        best, best_ids = np.full((len(own), k), -np.inf), np.zeros((len(own), k), dtype=np.int64)
+        for begin, end in slices:
+            asking = np.flatnonzero(asks[:, leaves[begin]])
+            if not len(asking):
+                continue
+            score = single[asking] @ rough[begin:end].T
+            least = best[asking, -1]
+            new = np.isinf(least)
+            if new.any() and end - begin > k + 1:
+                # One more than k, as the query itself may be there.
+                least[new] = np.partition(score[new], -k - 1, axis=1)[:, -k - 1]
+            row, at = np.nonzero(score >= (least - ROUNDING).astype(np.float32)[:, None])
+            row, at = asking[row], at + begin
+            other = own[row] != ids[at]
+            row, at = row[other], at[other]
+            if not len(row):
+                continue
+            found = np.concatenate(
+                [
+                    np.einsum("ij,ij->i", exact[row[a : a + SLICE[1]]], _unit(vectors[at[a : a + SLICE[1]]].astype(np.float64)))
+                    for a in range(0, len(row), SLICE[1])
+                ]
+            )
+            changed = np.unique(row)
+            whose = np.concatenate([np.repeat(changed, k), row])
+            scores, those = np.concatenate([best[changed].ravel(), found]), np.concatenate([best_ids[changed].ravel(), ids[at]])
+            order = np.lexsort((those, -scores, whose))
+            first = np.searchsorted(whose[order], changed)
+            top = order[first[:, None] + np.arange(k)]
+            best[changed], best_ids[changed] = scores[top], those[top]
+        row, rank = np.nonzero(np.isfinite(best))
+        yield pd.DataFrame({"query_id": own[row], "vec_id": best_ids[row, rank], "score": best[row, rank]})
+
+
 NEIGHBOURS = "query_id long, vec_id long, score double"
 
 
@@ -205,9 +295,11 @@ def nearest_neighbours(
     take no part; repeated rows count once. An empty table gives no rows. The top of the
     tree is fitted on ``sample_rows`` rows at most, and all rows are indexed and searched.
     """
+    # Floats stay as they are, which takes half the room.
+    kind = "array<float>" if rows.schema["embedding"].dataType in (ArrayType(FloatType()), ArrayType(FloatType(), False)) else "array<double>"
     valid = (
         rows.where(is_query.isNotNull() & F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-        .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query"))
+        .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"), is_query.alias("is_query"))
     )
     sample = valid.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toPandas()["embedding"]
     if not len(sample):
@@ -227,61 +319,91 @@ def nearest_neighbours(
                 yield batch.assign(leaf=tree.assign(_unit(_matrix(batch["embedding"]))))
 
     index = stored(
-        distinct.select("vec_id", "embedding").mapInPandas(assign, "vec_id long, embedding array<double>, leaf long"),
+        distinct.select("vec_id", "embedding").mapInPandas(assign, f"vec_id long, embedding {kind}, leaf long"),
         "vector-index",
     )
     # At most one row per leaf of the tree.
     held = {row["leaf"]: row["count"] for row in index.groupBy("leaf").count().collect()}
-    queries = valid.where("is_query").dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "embedding")
+    queries = stored(
+        valid.where("is_query").dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "embedding"), "asking-vectors"
+    )
     visits = _calibrate(index, queries, tree, k, recall, calibration_queries)
 
+    # Leaves next to each other stand on a shelf. A query goes once to each shelf that has leaves it visits.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shelves = _shelves(held, min(SHELF_ROWS, -(-sum(held.values()) // (2 * cores))))
+
+    rows_in = np.array([held.get(leaf, 0) for leaf in range(tree.leaves)])
+    leaves_below, rows_below = tree.below(rows_in > 0), tree.below(rows_in)
+
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            chosen = []
-            for vector in _unit(_matrix(batch["embedding"])):
-                leaves, rows_seen = [], 0
-                for leaf in tree.walk(vector):
-                    if leaf in held:
-                        leaves.append(leaf)
-                        rows_seen += held[leaf]
-                    if len(leaves) >= visits and rows_seen > k:
-                        break
-                chosen.append(leaves)
-            yield batch.assign(leaf=chosen).explode("leaf").astype({"leaf": "int64"})
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start : start + 256]
+                chosen = np.zeros((len(part), tree.leaves), dtype=bool)
+                for own, vector in zip(chosen, _unit(_matrix(part["embedding"])), strict=True):
+                    own[tree.closest(vector, visits, k + 1, leaves_below, rows_below)] = True
+                for shelf, (first, last) in enumerate(shelves):
+                    there = chosen[:, first : last + 1]
+                    some = there.any(axis=1)
+                    if some.any():
+                        bits = [b.tobytes() for b in np.packbits(there[some], axis=1)]
+                        yield pd.DataFrame({"query_id": part["query_id"][some], "shelf": shelf, "leaves": bits})
 
     # Choosing leaves takes long for the size of the rows, so they are spread over all cores.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // 100_000)
     visited = stored(
-        queries.repartition(tasks).mapInPandas(choose, "query_id long, embedding array<double>, leaf long"), "vector-queries"
+        queries.repartition(max(cores, total // 100_000)).mapInPandas(choose, "query_id long, shelf long, leaves binary"),
+        "vector-queries",
     )
-    asked = {row["leaf"]: row["count"] for row in visited.groupBy("leaf").count().collect()}
-    # A leaf with many rows or queries is compared in blocks of both.
+    asked = {row["shelf"]: row["count"] for row in visited.groupBy("shelf").count().collect()}
+    # A shelf with many queries, or one leaf with many rows, is compared in blocks of both.
+    blocks = lambda n: -(-n // SHELF_ROWS)
     grid = rows.sparkSession.createDataFrame(
-        [(leaf, -(-n // BLOCK_ROWS), -(-asked.get(leaf, 1) // BLOCK_ROWS)) for leaf, n in held.items()],
-        "leaf long, row_blocks long, query_blocks long",
+        [
+            (shelf, leaf, leaf - first, blocks(held[first]), blocks(asked[shelf]))
+            for shelf, (first, last) in enumerate(shelves)
+            if shelf in asked
+            for leaf in range(first, last + 1)
+        ],
+        "shelf long, leaf long, place long, row_blocks long, query_blocks long",
     )
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)).alias(f"{blocks}_at")
-    places = ["leaf", "row_blocks_at", "query_blocks_at"]
-    left = visited.join(F.broadcast(grid), "leaf").select(
-        "query_id", "embedding", "leaf", F.pmod(F.xxhash64("query_id"), "query_blocks").alias("query_blocks_at"), every("row_blocks")
+    places = ["shelf", "row_blocks_at", "query_blocks_at"]
+    left = visited.join(F.broadcast(grid.where("place = 0")), "shelf").join(queries, "query_id").select(
+        "query_id", "embedding", "leaves", "shelf", F.pmod(F.xxhash64("query_id"), "query_blocks").alias("query_blocks_at"), every("row_blocks")
     )
     right = index.join(F.broadcast(grid), "leaf").select(
-        "vec_id", "embedding", "leaf", F.pmod(F.xxhash64("vec_id"), "row_blocks").alias("row_blocks_at"), every("query_blocks")
+        "vec_id", "embedding", "place", "shelf", F.pmod(F.xxhash64("vec_id"), "row_blocks").alias("row_blocks_at"), every("query_blocks")
     )
 
-    def compare(asking: pd.DataFrame, rows_there: pd.DataFrame) -> pd.DataFrame:
-        if not len(asking) or not len(rows_there):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _closest(
-            asking["query_id"], _unit(_matrix(asking["embedding"])), rows_there["vec_id"], _unit(_matrix(rows_there["embedding"])), k
+    def compare(asking: pa.Table, there: pa.Table) -> pa.Table:
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if asking.num_rows and there.num_rows:
+            wanted = np.frombuffer(b"".join(asking.column("leaves").to_pylist()), dtype=np.uint8).reshape(asking.num_rows, -1)
+            number = lambda table, name: table.column(name).to_numpy()
+            found = _search_leaves(
+                number(asking, "query_id"), _flat(asking), wanted, number(there, "vec_id"), _flat(there), number(there, "place"), k
+            )
+        return pa.Table.from_pandas(
+            pd.concat(found), pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]), preserve_index=False
         )
 
-    found = left.groupBy(*places).cogroup(right.groupBy(*places)).applyInPandas(compare, NEIGHBOURS)
+    found = left.groupBy(*places).cogroup(right.groupBy(*places)).applyInArrow(compare, NEIGHBOURS)
     return _best(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
+def _shelves(held: dict[int, int], most: int) -> list[tuple[int, int]]:
+    """First and last leaf of each shelf: at most ``most`` rows, or a single leaf."""
+    shelves, rows = [], 0
+    for leaf, count in sorted(held.items()):
+        if shelves and rows + count <= most:
+            shelves[-1], rows = (shelves[-1][0], leaf), rows + count
+        else:
+            shelves.append((leaf, leaf))
+            rows = count
+    return shelves
+
+
 def _calibrate(index: DataFrame, queries: DataFrame, tree: Tree, k: int, recall: float, most: int) -> int:
     """Leaves to visit so that ``recall`` of the exact neighbours lie in them.
 
