@@ -41,7 +41,21 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
         step = min(width, wanted - width)
         key, width = np.minimum(key[:-step], key[step:]), width + step
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    return first, np.append(first[1:], count), key[first]
+    # Least hashes crowd near zero, so they are mixed again to fill all buckets alike.
+    return first, np.append(first[1:], count), mixed(key[first])
+
+
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each key, by its upper 20 bits."""
+    return (keys >> np.uint64(44)).astype(np.int64) * buckets >> 20
+
+
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    """The lower half of each key, which tells keys of one bucket or one text apart.
+
+    The few that it confuses are compared in vain, nothing more.
+    """
+    return keys.astype(np.uint32).view(np.int32)
 
 
 def equal_strings(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -95,7 +109,7 @@ def _join(rows: pa.Table, name: str, dtype) -> np.ndarray:
 
 
 def repeated_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Keys that several documents have: ``doc_id``, ``key``.
+    """Keys that several documents have: ``doc_id``, ``key`` (the short one).
 
     Every batch compares its own documents first and sends one entry per key, that of
     the smallest id, so a key that very many documents have is not gathered in a task.
@@ -112,19 +126,18 @@ def repeated_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             several = ~first
             several[:-1] |= ~first[1:]
             own = -1 - (int(docs.min()) if len(docs) else 0)
-            sent = (keys[first] >> np.uint64(44)).astype(np.int64) * buckets >> 20
-            bucket = np.concatenate([np.full(several.sum(), own), sent])
+            bucket = np.concatenate([np.full(several.sum(), own), bucket_of(keys[first], buckets)])
             keys, docs = np.concatenate([keys[several], keys[first]]), np.concatenate([docs[several], docs[first]])
             # By document, so that its id stands in runs and takes little room.
             order = np.lexsort((docs, bucket))
-            numbers, (keys, docs) = _split(bucket[order], keys[order], docs[order])
+            numbers, (keys, docs) = _split(bucket[order], short_keys(keys[order]), docs[order])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers, pa.int64()), pa.array(keys, pa.binary()), pa.array(docs, pa.binary())],
                 names=["bucket", "keys", "docs"],
             )
 
     def match(bucket: tuple, rows: pa.Table) -> pa.Table:
-        keys, docs = _join(rows, "keys", np.int64), _join(rows, "docs", np.int64)
+        keys, docs = _join(rows, "keys", np.int32), _join(rows, "docs", np.int64)
         if bucket[0].as_py() >= 0:
             order = np.argsort(keys, kind="stable")
             keys, docs = keys[order], docs[order]
@@ -134,7 +147,7 @@ def repeated_keys(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         return pa.table({"doc_id": docs, "key": keys})
 
     packed = texts.mapInArrow(file, "bucket long, keys binary, docs binary")
-    return packed.groupBy("bucket").applyInArrow(match, "doc_id long, key long")
+    return packed.groupBy("bucket").applyInArrow(match, "doc_id long, key int")
 
 
 def removed_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -149,7 +162,7 @@ def removed_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             for doc, text, keys in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 raw = text.as_py()
                 first, end, own = stretches(np.frombuffer(raw, np.uint8), length)
-                keep = np.isin(own.view(np.int64), np.asarray(keys.values))
+                keep = np.isin(short_keys(own), np.asarray(keys.values))
                 for a, b, key in zip(first[keep].tolist(), end[keep].tolist(), own[keep], strict=True):
                     found.setdefault(key.tobytes() + raw[a : b + length - 1], []).append((doc, a))
             sent, known = [], []
@@ -159,7 +172,7 @@ def removed_spans(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                 sent += [(entry[:8], doc, a, entry[8:]) for doc, a in places if doc == least]
                 known += [(doc, a, a + len(entry) - 8) for doc, a in places if doc != least]
             keys = np.frombuffer(b"".join(s[0] for s in sent), dtype=np.uint64)
-            bucket = (keys >> np.uint64(44)).astype(np.int64) * buckets >> 20
+            bucket = bucket_of(keys, buckets)
             order = np.argsort(bucket, kind="stable")
             starts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0))[: len(order)]
             rows = [
