@@ -17,8 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadpulse.llm.common import stored, text_or_empty, with_totals
 from roadpulse.llm.components import connected_components
@@ -32,7 +34,7 @@ COMMON_TEXTS = 32  # texts that must share a token for it to count as common
 MOST_COMMON = 250_000  # common tokens sent to every task, 2 MB
 GROUPING_ROUNDS = 2
 BUCKET_TOKENS = 1_000_000
-MOST_BROADCAST = 500_000  # sets looked up without moving the texts, 8 MB
+MOST_BROADCAST = 500_000  # places of sets looked up without moving the texts, about 50 MB
 OPEN_ROWS = 1_000  # members of a group, or texts compared with it, in one task
 BLOCK = ("group", "asking_block", "member_block")
 
@@ -99,10 +101,10 @@ def similar_components(docs: DataFrame, similarity: float = 0.75, words: int = 5
 
     def compare(asked: DataFrame, groups: DataFrame, purpose: str) -> DataFrame:
         asked, members = _blocks(stored(asked.distinct(), "asked-groups"), groups)
-        asked, members = stored(asked, "asking-texts"), stored(members, "asked-members")
-        wanted = asked.select("set_id").union(members.select("set_id")).distinct().join(sets, "set_id")
-        tokens = stored(_token_sets(texts, stored(wanted, "compared-sets"), words), "token-sets")
-        return stored(_open(asked, members, tokens, similarity), purpose)
+        place = lambda rows, asks: rows.select("set_id", F.struct(F.lit(asks).alias("asks"), *BLOCK).alias("place"))
+        places = place(asked, True).union(place(members, False)).groupBy("set_id").agg(F.collect_list("place").alias("places"))
+        wanted = stored(places.join(sets.select("set_id", "doc_id"), "set_id"), "compared-sets")
+        return stored(_open(_token_sets(texts, wanted, words), similarity), purpose)
 
     # Grouping: each text asks the largest group that holds many of its head tokens. What is
     # missed here only makes more work for the matrix.
@@ -217,14 +219,14 @@ def _shared_heads(texts: DataFrame, words: int, share: float, common: np.ndarray
                 continue
             tokens = np.concatenate(list(found.values()))
             sets = np.repeat(np.array(list(found), dtype=np.int64), [len(t) for t in found.values()])
-            order = np.argsort(tokens)
-            tokens, sets = tokens[order], sets[order]
-            bucket = (tokens >> np.uint64(64 - 20)).astype(np.int64) * buckets >> 20
+            # Heads hold the least tokens, so they are mixed again to fill all buckets alike.
+            bucket = (mixed(tokens) >> np.uint64(64 - 20)).astype(np.int64) * buckets >> 20
             if len(common):
                 late = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
-                bucket[late] = -1 - abs(int(sets[0]) % 2**40)
-                order = np.argsort(bucket, kind="stable")
-                bucket, tokens, sets = bucket[order], tokens[order], sets[order]
+                bucket[late] = -1 - abs(int(sets[tokens.argmin()]) % 2**40)
+            # Still by set, so that its number stands in runs and takes little room.
+            order = np.argsort(bucket, kind="stable")
+            bucket, tokens, sets = bucket[order], tokens[order], sets[order]
             starts = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1))
             ends = np.append(starts[1:], len(bucket))
             cut = lambda values: [values[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
@@ -252,24 +254,28 @@ def _shared_heads(texts: DataFrame, words: int, share: float, common: np.ndarray
 
 
 def _token_sets(texts: DataFrame, sets: DataFrame, words: int) -> DataFrame:
-    """The tokens of each set in ``sets``, packed, from the text of its ``doc_id``."""
+    """The tokens of each set in ``sets``, packed, from the text of its ``doc_id``.
+
+    They take more room than the texts, so they are made with the ``places`` they go to
+    and shuffled once.
+    """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
             tokens = [shingler.tokens(text.as_py()) for text in batch.column(1)]
             keep = [i for i, (t, wanted) in enumerate(zip(tokens, batch.column(0).to_pylist(), strict=True)) if set_id(t) == wanted]
+            at = pa.array(keep, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(keep, pa.int64())), pa.array([tokens[i].tobytes() for i in keep], pa.binary())],
-                names=["set_id", "tokens"],
+                [batch.column(0).take(at), pa.array([tokens[i].tobytes() for i in keep], pa.binary()), batch.column(2).take(at)],
+                names=["set_id", "tokens", "places"],
             )
 
-    sets = sets.select("set_id", F.col("doc_id").alias("of"))
-    if sets.count() <= MOST_BROADCAST:
-        sets = F.broadcast(sets)
-    chosen = texts.join(sets, F.col("doc_id").eqNullSafe(F.col("of")))
+    few = (sets.agg(F.sum(F.size("places"))).first()[0] or 0) <= MOST_BROADCAST
+    sets = sets.select("set_id", "places", F.col("doc_id").alias("of"))
+    chosen = texts.join(F.broadcast(sets) if few else sets, F.col("doc_id").eqNullSafe(F.col("of"))).select("set_id", "text", "places")
     # Rows repeated under one doc_id may give a set twice.
-    return chosen.select("set_id", "text").mapInArrow(tokenize, "set_id long, tokens binary")
+    return chosen.mapInArrow(tokenize, StructType().add("set_id", "long").add("tokens", "binary").add(chosen.schema["places"]))
 
 
 def _blocks(asked: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -290,11 +296,12 @@ def _blocks(asked: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     return left, right
 
 
-def _open(asked: DataFrame, members: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
-    """Compare the texts in ``asked`` with the ``members`` in their block: links ``u``, ``v``."""
+def _open(tokens: DataFrame, similarity: float) -> DataFrame:
+    """Compare the texts that ask with the members in their block: links ``u``, ``v``."""
 
-    def compare(asking: pa.Table, there: pa.Table) -> pa.Table:
-        links = ([], [])
+    def compare(rows: pa.Table) -> pa.Table:
+        links, asks = ([], []), rows.column("asks")
+        asking, there = rows.filter(asks), rows.filter(pc.invert(asks))
         if asking.num_rows and there.num_rows:
             sets = [np.frombuffer(t, dtype=np.uint64) for t in there.column("tokens").to_pylist()]
             ids, sizes = np.array(there.column("set_id")), np.array([len(s) for s in sets])
@@ -314,6 +321,5 @@ def _open(asked: DataFrame, members: DataFrame, tokens: DataFrame, similarity: f
                     links[1].append(int(ids[linked[0]]))
         return pa.table({"u": pa.array(links[0], pa.int64()), "v": pa.array(links[1], pa.int64())})
 
-    # Fresh column names keep the two uses of ``tokens`` apart.
-    rows = lambda side: side.join(tokens, "set_id").select("set_id", "tokens", *BLOCK).toDF("set_id", "tokens", *BLOCK)
-    return rows(asked).groupBy(*BLOCK).cogroup(rows(members).groupBy(*BLOCK)).applyInArrow(compare, "u long, v long")
+    rows = tokens.select("set_id", "tokens", F.explode("places").alias("place")).select("set_id", "tokens", "place.*")
+    return rows.groupBy(*BLOCK).applyInArrow(compare, "u long, v long")
